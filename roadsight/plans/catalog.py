@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from roadsight.plans import breakdowns
+from roadsight.plans import audits, breakdowns, loading
 
 JOBS = {
     "scoped_incidents": breakdowns.scoped_incidents,
@@ -33,6 +33,18 @@ JOBS = {
     "injury_share_by_borough": breakdowns.injury_share_by_borough,
     "vehicle_injury_rates": breakdowns.vehicle_injury_rates,
     "top_factor_groups_per_borough": breakdowns.top_factor_groups_per_borough,
+    "raw_profile": audits.raw_profile,
+    "profile_scoped": audits.profile_scoped,
+    "repeated_reports": audits.repeated_reports,
+    "invalid_dates": audits.invalid_dates,
+    "invalid_times": audits.invalid_times,
+    "unmapped_factors": audits.unmapped_factors,
+    "other_vehicle_texts": audits.other_vehicle_texts,
+    "borough_spellings": audits.borough_spellings,
+    "cleaning_funnel": audits.cleaning_funnel,
+    "quarantined_incidents": audits.quarantined_incidents,
+    "vehicle_group_map": audits.vehicle_group_map,
+    "load_crash_reports": loading.load_crash_reports,
 }
 
 ORDERED = {
@@ -48,4 +60,6 @@ ORDERED = {
     "factor_severity",
     "vehicle_severity",
     "top_severity_groups",
+    "other_vehicle_texts",
+    "cleaning_funnel",
 }
