@@ -178,6 +178,39 @@ def clean(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
     return completed(binned(inputs, config), config).select(*CLEAN_COLUMNS)
 
 
+def clean_copies(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Clean rows of the study year without collapsing repeated reports (no shuffle at all).
+
+    For estimators that count distinct collision_ids themselves, such as
+    sketches, which makes the de-duplication shuffle unnecessary.
+    """
+    rows = filter_year(dated(inputs.crashes, config), "crash_date", config.year)
+    return completed(with_bins(rows, inputs, config), config).select(*CLEAN_COLUMNS)
+
+
+ALL_YEARS_COLUMNS = [
+    "collision_id",
+    "year",
+    "crash_date",
+    "borough",
+    "injured",
+    "killed",
+    "contributing_factor_binned",
+    "vehicle_type",
+    "month",
+    "crash_hour",
+    "time_of_day",
+    "time_continuous",
+    "severity_level",
+]
+
+
+def clean_all_years(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
+    """The clean table over every report with a valid date, whatever its year, plus ``year``."""
+    rows = completed(with_bins(all_dated(inputs, config), inputs, config), config)
+    return rows.withColumn("year", date_part("crash_date", "year")).select(*ALL_YEARS_COLUMNS)
+
+
 def labelled(clean_rows: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     """Clean rows with ``level_index``: 0 for the negative grade, else 1."""
     return clean_rows.withColumn("level_index", binary_label("severity_level", config.negative_level))
