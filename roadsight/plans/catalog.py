@@ -6,7 +6,8 @@
 
 from __future__ import annotations
 
-from roadsight.plans import amendments, approximate, audits, breakdowns, loading, modeling, yearly
+from roadsight.plans import amendments, approximate, audits, breakdowns, collision_study, loading, modeling, yearly
+from roadsight.streaming import clean_stream, current_stream, severity_stream, update_stream
 
 JOBS = {
     "scoped_incidents": breakdowns.scoped_incidents,
@@ -73,6 +74,11 @@ JOBS = {
     "approx_clock_quartiles": approximate.approx_clock_quartiles,
     "approx_top_vehicle_texts": approximate.approx_top_vehicle_texts,
     "approx_borough_severity": approximate.approx_borough_severity,
+    "collision_study": collision_study.collision_study,
+    "streaming_clean_incidents": clean_stream.streaming_clean_incidents,
+    "streaming_severity_counts": severity_stream.streaming_severity_counts,
+    "streaming_current_crashes": current_stream.streaming_current_crashes,
+    "daily_update_counts": update_stream.daily_update_counts,
 }
 
 ORDERED = {

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from roadsight.operators import features as feat
 from roadsight.operators.evaluation import binary_metrics, confusion_matrix
-from roadsight.operators.models import above, fit_decision_tree, fit_logistic, positive_probability
+from roadsight.operators import models as mdl
 from roadsight.operators.sampling import assign_parts
 from roadsight.operators.sampling import class_weights as inverse_frequency_weights
 from roadsight.operators.stats import chi_square, independence
 from roadsight.plans import study
-from roadsight.sources.sinks import output_dir
+from roadsight.sources.sinks import output_dir, write_and_read
 
 # The study's feature layout: borough indicators, fractional hour, clock hour,
 # then month, factor group and vehicle group indicators; degree-3 expansion.
@@ -135,8 +135,9 @@ class Trained:
 def _signature(rows: DataFrame) -> str:
     """A short fingerprint of training rows: their count and an order-free hash sum."""
     cols = ["collision_id", "level_index", "weight"] + CATEGORICAL + SPEC.numeric
-    row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols)).alias("h")).collect()[0]
-    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFF:012x}"
+    hashed = F.xxhash64(*cols).cast("decimal(38,0)")
+    row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("h")).collect()[0]
+    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFF:012x}"
 
 
 def trained(spark: SparkSession, source: str, kind: str, reports: DataFrame | None = None) -> Trained:
@@ -146,10 +147,15 @@ def trained(spark: SparkSession, source: str, kind: str, reports: DataFrame | No
     of refitted.
     """
     weighted = materialized(weighted_rows(spark, source, reports))
+    return trained_on(weighted, kind, output_dir(spark, source, "models"))
+
+
+def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
+    """Fit (or reload) the ``kind`` pipeline on the training part of a materialised weighted table."""
     parts = split_parts(weighted)
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
-    path = output_dir(spark, source, "models", f"{kind}-{_signature(train)}")
+    path = f"{model_root}/{kind}-{_signature(train)}"
     try:
         return Trained(PipelineModel.load(path), path, train, test)
     except Exception:  # not saved yet, or an incomplete earlier save
@@ -157,9 +163,9 @@ def trained(spark: SparkSession, source: str, kind: str, reports: DataFrame | No
     stages = feat.fit_feature_stages(train, SPEC)
     encoded = stages.transform(train)
     if kind == "tree":
-        model = fit_decision_tree(encoded, "expanded_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED)
+        model = mdl.fit_decision_tree(encoded, "expanded_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED)
     elif kind == "logistic":
-        model = fit_logistic(
+        model = mdl.fit_logistic(
             encoded,
             "expanded_features",
             "level_index",
@@ -183,9 +189,9 @@ def tree_scores(t: Trained, rows: DataFrame) -> DataFrame:
 
 
 def logistic_scores(t: Trained, rows: DataFrame, keep: tuple[str, ...] = ("level_index",)) -> DataFrame:
-    p = positive_probability("probability")
+    p = mdl.positive_probability("probability")
     return t.model.transform(rows).select(
-        "collision_id", *keep, p.alias("probability"), above(p, LOGISTIC_THRESHOLD).alias("prediction")
+        "collision_id", *keep, p.alias("probability"), mdl.above(p, LOGISTIC_THRESHOLD).alias("prediction")
     )
 
 
@@ -194,14 +200,15 @@ def evaluation(scored: DataFrame) -> DataFrame:
 
 
 def tree_predictions(spark: SparkSession, source: str) -> DataFrame:
-    """The tree's prediction for every test row."""
+    """The tree's prediction for every test row, written as the tree predictions table."""
     t = trained(spark, source, "tree")
-    return tree_scores(t, t.test)
+    return write_and_read(tree_scores(t, t.test), output_dir(spark, source, "tree_predictions"))
 
 
 def tree_evaluation(spark: SparkSession, source: str) -> DataFrame:
     """Held-out confusion counts and metrics of the depth-5 tree."""
-    return evaluation(tree_predictions(spark, source))
+    t = trained(spark, source, "tree")
+    return evaluation(tree_scores(t, t.test))
 
 
 def fit_decision_tree(spark: SparkSession, source: str) -> DataFrame:
@@ -226,14 +233,15 @@ def fit_decision_tree(spark: SparkSession, source: str) -> DataFrame:
 
 
 def logistic_predictions(spark: SparkSession, source: str) -> DataFrame:
-    """The weighted logistic model's probability and prediction for every test row."""
+    """The weighted logistic model's probability and prediction for every test row, written as a table."""
     t = trained(spark, source, "logistic")
-    return logistic_scores(t, t.test)
+    return write_and_read(logistic_scores(t, t.test), output_dir(spark, source, "logistic_predictions"))
 
 
 def logistic_evaluation(spark: SparkSession, source: str) -> DataFrame:
     """Held-out confusion counts and metrics of the weighted logistic model."""
-    return evaluation(logistic_predictions(spark, source))
+    t = trained(spark, source, "logistic")
+    return evaluation(logistic_scores(t, t.test))
 
 
 def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
@@ -249,5 +257,7 @@ def score_current_incidents(spark: SparkSession, source: str) -> DataFrame:
     from roadsight.plans import amendments
 
     t = trained(spark, source, "logistic")
+    model = PipelineModel.load(t.path)
     current = study.clean(study.load_inputs(spark, source, amendments.current_reports(spark, source)))
-    return logistic_scores(t, study.labelled(current), keep=("severity_level",))
+    scored = logistic_scores(Trained(model, t.path, t.train, t.test), study.labelled(current), keep=("severity_level",))
+    return write_and_read(scored, output_dir(spark, source, "current_incident_scores"))
