@@ -51,17 +51,35 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     return _long_form(wide, cols, ["row_count", "null_count", "distinct_count"])
 
 
+def _value_hash(df: DataFrame, c: str) -> Column:
+    """64-bit hash of a column's value; doubles are compared by value (-0.0 is 0.0)."""
+    col = F.col(f"`{c}`")
+    if df.schema[c].dataType.typeName() in ("double", "float"):
+        col = F.when(col == F.lit(0.0), F.lit(0.0)).otherwise(col)
+    return F.when(col.isNotNull(), F.xxhash64(col))
+
+
 def approx_distinct_profile(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """One row per column: ``column_name, distinct_estimate`` from HyperLogLog++ sketches.
 
-    One pass and no shuffle of values: only fixed-size sketches are merged.
-    ``rsd`` is the relative standard deviation of each estimate.
+    One pass: each row is stacked into (column, value hash) pairs and every
+    column gets one sketch, merged map-side, so only one small sketch per
+    column and task is shuffled. ``rsd`` is the relative standard deviation
+    of each estimate; NULLs are not counted and an all-NULL column gives 0.
     """
     cols = list(cols) if cols is not None else df.columns
-    wide = df.agg(
-        *[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"distinct_estimate__{i}") for i, c in enumerate(cols)]
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _value_hash(df, c).alias("h")) for c in cols]))
+    )
+    sketches = pairs.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "position int, column_name string")
+    return (
+        F.broadcast(names)
+        .join(sketches, "column_name", "left")
+        .select("column_name", F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate"), "position")
+        .orderBy("position")
+        .drop("position")
     )
-    return _long_form(wide, cols, ["distinct_estimate"])
 
 
 def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:

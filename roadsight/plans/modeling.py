@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,8 +163,13 @@ def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
         pass
     stages = feat.fit_feature_stages(train, SPEC)
     encoded = stages.transform(train)
+    extra = []
     if kind == "tree":
-        model = mdl.fit_decision_tree(encoded, "expanded_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED)
+        # Slots that are zero on every training row offer no split candidate, so the
+        # tree is fitted on the others only; its splits and predictions are the same.
+        used = VectorSlicer(inputCol="expanded_features", outputCol="tree_features", indices=mdl.nonzero_slots(encoded, "expanded_features"))
+        extra = [used]
+        model = mdl.fit_decision_tree(used.transform(encoded), "tree_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED)
     elif kind == "logistic":
         model = mdl.fit_logistic(
             encoded,
@@ -177,7 +183,7 @@ def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
         )
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    pipeline = PipelineModel(stages=list(stages.stages) + [model])
+    pipeline = PipelineModel(stages=list(stages.stages) + extra + [model])
     pipeline.write().overwrite().save(path)
     return Trained(pipeline, path, train, test)
 
@@ -218,10 +224,11 @@ def fit_decision_tree(spark: SparkSession, source: str) -> DataFrame:
     digits = len(str(len(stages)))
     tree_dir = f"{t.path}/stages/{len(stages) - 1:0{digits}d}_{stages[-1].uid}/data"
     nodes = spark.read.parquet(tree_dir)
+    used = F.array(*[F.lit(int(i)) for i in stages[-2].getIndices()])
     return nodes.select(
         F.col("id").alias("node_id"),
         (F.col("leftChild") < 0).alias("is_leaf"),
-        F.when(F.col("leftChild") >= 0, F.col("split.featureIndex")).alias("slot"),
+        F.when(F.col("leftChild") >= 0, F.element_at(used, F.col("split.featureIndex") + 1)).cast("bigint").alias("slot"),
         F.when(F.col("leftChild") >= 0, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
         F.when(F.col("leftChild") >= 0, F.col("leftChild")).alias("left_child"),
         F.when(F.col("leftChild") >= 0, F.col("rightChild")).alias("right_child"),

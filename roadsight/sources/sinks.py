@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 def workspace_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, models and streaming state.
 
-    It is the cluster's ``spark.checkpoint.dir``; without one, the SparkContext
+    It is the session setting ``roadsight.workspace`` when given, else the
+    cluster's ``spark.checkpoint.dir``; without either, the SparkContext
     checkpoint folder, and failing that the SQL warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("roadsight.workspace", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
