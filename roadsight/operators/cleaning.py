@@ -37,8 +37,21 @@ def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a NULL (or NaN) in any of ``cols`` (default: every column)."""
-    return df.dropna(how="any", subset=list(cols) if cols is not None else None)
+    """Remove rows with a NULL (or, in floating columns, NaN) in any of ``cols`` (default: all).
+
+    Written as a conjunction of per-column tests rather than one
+    ``dropna`` predicate, so Catalyst can push each test on an input column
+    below joins and de-duplication, ahead of the shuffle.
+    """
+    cols = list(cols) if cols is not None else df.columns
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in cols:
+        test = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            test = test & ~F.isnan(F.col(c))
+        cond = cond & test
+    return df.where(cond)
 
 
 def first_null(cols: Sequence[str], names: Mapping[str, str] | None = None) -> Column:
