@@ -132,6 +132,18 @@ def time_vehicle_severity(spark: SparkSession, source: str) -> DataFrame:
     return sorted_counts(_clean(spark, source), ["time_of_day", "vehicle_type", "severity_level"])
 
 
+# Day names in the order of ISO day numbers 1 (Monday) to 7 (Sunday).
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def weekday_severity(spark: SparkSession, source: str) -> DataFrame:
+    """Clean rows by day of the week and severity, with the ISO day number (1 is Monday)."""
+    iso_day = ((F.dayofweek("crash_date") + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+    names = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), iso_day)
+    rows = _clean(spark, source).select(iso_day.alias("weekday_number"), names.alias("weekday"), "severity_level")
+    return contingency(rows, ["weekday_number", "weekday", "severity_level"]).orderBy("weekday_number", "severity_level")
+
+
 def top_severity_groups(spark: SparkSession, source: str, n: int = 20) -> DataFrame:
     """The ``n`` largest borough / time-of-day / severity groups, ranked 1..n."""
     keys = ["borough", "time_of_day", "severity_level"]

@@ -30,6 +30,7 @@ JOBS = {
     "factor_vehicle_severity": breakdowns.factor_vehicle_severity,
     "time_vehicle_severity": breakdowns.time_vehicle_severity,
     "top_severity_groups": breakdowns.top_severity_groups,
+    "weekday_severity": breakdowns.weekday_severity,
     "casualties_by_borough_month": breakdowns.casualties_by_borough_month,
     "injury_share_by_borough": breakdowns.injury_share_by_borough,
     "vehicle_injury_rates": breakdowns.vehicle_injury_rates,
