@@ -33,6 +33,8 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     sep: str = ",",
     rename: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read comma-separated files with a header, every column as text, then cast by name.
 
@@ -40,8 +42,14 @@ def read_csv(
     values that do not convert become NULL instead of failing the job.
     Reading text first avoids the extra pass and the guesses of schema
     inference (a column of ``9:30`` values is never taken for a timestamp).
+    ``multi_line`` allows quoted values with line breaks (files are then
+    read whole rather than split). ``null_value`` is the text that stands
+    for NULL; by default an empty field is NULL, and so is a quoted empty one.
     """
-    df = spark.read.options(header=True, sep=sep, inferSchema=False, mode="PERMISSIVE").csv(path)
+    options = dict(header=True, sep=sep, inferSchema=False, mode="PERMISSIVE", multiLine=multi_line)
+    if null_value is not None:
+        options["nullValue"] = null_value
+    df = spark.read.options(**options).csv(path)
     if rename:
         df = df.withColumnsRenamed(dict(rename))
     if types:
