@@ -1,0 +1,26 @@
+-- Token counts and smoothed unigram scores of all documents; a tenth of them is held out from the counts.
+-- `crc32_text` gives the CRC-32 of a text.
+WITH tokens AS (
+    SELECT
+        doc_id,
+        crc32_text(CAST(doc_id AS VARCHAR)) % 10 = 0 AS held_out,
+        unnest(list_append(
+            regexp_extract_all(
+                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[^\x20\x09-\x0D]+'
+            ),
+            ' '
+        )) AS token
+    FROM documents
+),
+counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(n) AS total, count(*) AS kinds FROM counts)
+SELECT
+    doc_id,
+    held_out,
+    count(*) AS n_tokens,
+    count(n) AS n_known,
+    CAST(any_value(total) AS BIGINT) AS train_tokens,
+    sum(log10((coalesce(n, 0) + 0.1) / (total + 0.1 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out
