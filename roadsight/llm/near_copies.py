@@ -109,7 +109,7 @@ def _verified(members: Column, threshold: float) -> Column:
                 for earlier in range(band):
                     linked &= bands[:, None, earlier] != bands[None, :, earlier]
                 linked &= bands[:, None, band] == bands[None, :, band]
-                if part.min() != part.max():
+                if rows.field("other")[0].as_py() != part[0]:  # two blocks, whose inner pairs have groups of their own
                     linked &= part[:, None] != part[None, :]
                 np.fill_diagonal(linked, False)
                 root, before = nodes, None
@@ -160,7 +160,7 @@ def near_copies(
     members = members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(3)), F.col("p.parts")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("p.parts") - 1)))
     groups = members.groupBy("p.bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    member = F.struct("node", "ngrams", "bands", "part", F.col("p.band").alias("band"))
+    member = F.struct("node", "ngrams", "bands", "part", "other", F.col("p.band").alias("band"))
     groups = groups.agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
     found = keep(groups.select(F.inline(_verified(F.col("members"), threshold))), "links")
 
