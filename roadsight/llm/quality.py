@@ -54,10 +54,11 @@ def blocks_of(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary; empty if there is too little text to train one."""
+    """A trained dictionary, at most a quarter as long as the texts; empty if they are too few to train one."""
+    samples = [block for text in texts for block in blocks_of(text)]
     try:
-        samples = [block for text in texts for block in blocks_of(text)]
-        return zstandard.train_dictionary(DICTIONARY, samples, level=1).as_bytes()
+        size = min(DICTIONARY, sum(map(len, samples)) // 4)
+        return zstandard.train_dictionary(size, samples, level=1).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -68,6 +69,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 4000) -> Qu
     With too few examples of a class every text gets the base rate.
     """
     table = labelled_sample(documents, labels, "quality", rows).toArrow().sort_by("doc_id")
+    table = table.take(np.random.default_rng(3).permutation(table.num_rows))
     texts, marks = utf8(table["text"].combine_chunks()), table["label"].to_numpy()
     base_rate = float((marks.sum() + 1) / (len(marks) + 2))
     good, bad = (_dictionary([t for t, m in zip(texts[::2], marks[::2], strict=True) if m == k and t]) for k in (1, 0))
