@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 # Largest lookup broadcast to every task; beyond it a shuffle join is used.
 MAX_BROADCAST_ROWS = 100_000
-# Largest ordered rule list compiled into one CASE expression.
-MAX_RULES = 1_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -45,13 +43,9 @@ def lookup_exact(
     return joined.drop("__lookup_key")
 
 
-def ordered_rules(rules: DataFrame, order: str, cols: Sequence[str], max_rules: int = MAX_RULES) -> list[Row]:
-    """Rows of a small rule table sorted by ``order``, for compiling into one expression.
+def ordered_rules(rules: DataFrame, order: str, cols: Sequence[str]) -> list[Row]:
+    """Rows of a hand-kept rule table sorted by ``order``, for compiling into one expression.
 
-    Raises when the table has more than ``max_rules`` rows: a rule list that
-    large belongs in a join, not in a per-row CASE chain.
+    Every rule is tried on every text until one fits, so a longer table takes longer.
     """
-    rows = rules.select(order, *cols).orderBy(order).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} rules; too many for an ordered expression")
-    return rows
+    return rules.select(order, *cols).orderBy(order).collect()

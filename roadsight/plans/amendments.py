@@ -115,10 +115,10 @@ def update_lateness(spark: SparkSession, source: str) -> DataFrame:
     moment = F.make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day), clock_hour("crash_time"), clock_minute("crash_time"), F.lit(0)
     )
-    timed = updates.select("change_kind", F.timestamp_diff("SECOND", moment, F.col("received_at")).alias("late"))
+    timed = updates.select("change_kind", F.timestamp_diff("SECOND", moment, F.col("received_at")).alias("late"), (F.col("received_at") < moment).alias("before"))
     timed = timed.where(F.col("late").isNotNull())
     days = F.floor(F.col("late") / F.lit(86400))
-    band = F.when(F.col("late") < 0, F.lit("before crash"))
+    band = F.when(F.col("before"), F.lit("before crash"))
     for label, lo, hi in LATENESS_BANDS:
         band = band.when((days >= lo) & (days < hi), F.lit(label))
     band = band.otherwise(F.lit("over 365 days"))

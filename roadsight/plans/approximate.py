@@ -7,7 +7,7 @@ as fixed-size partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsight.operators.cleaning import exclude_value, one_per_key
@@ -51,17 +51,16 @@ def approx_top_vehicle_texts(spark: SparkSession, source: str, share: float = 0.
     The bound asked of an estimate (0.1% of all reports) is tighter than a
     sketch of affordable size gives for the heaviest texts, so counts are
     exact: only (collision_id, text) pairs are de-duplicated, then counted
-    per text; the total and the cut run over the distinct texts only.
+    per text; the number of reports is counted beforehand.
     """
     crashes = read_table(spark, source, "crashes")
     pairs = one_per_key(
         crashes.select("collision_id", F.col("vehicle_type_code_1").alias("vehicle")), "collision_id", exact_copies=True
     )
     counts = pairs.groupBy("vehicle").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = F.sum("count_estimate").over(Window.partitionBy())
+    total = crashes.agg(F.count_distinct("collision_id")).first()[0]
     return (
-        counts.withColumn("__n", total)
-        .where(F.col("vehicle").isNotNull() & (F.col("count_estimate") >= F.lit(share) * F.col("__n")))
+        counts.where(F.col("vehicle").isNotNull() & (F.col("count_estimate") >= F.lit(share * total)))
         .select("vehicle", "count_estimate")
         .orderBy(F.col("count_estimate").desc(), "vehicle")
     )

@@ -31,6 +31,9 @@ JOBS = {
     "time_vehicle_severity": breakdowns.time_vehicle_severity,
     "top_severity_groups": breakdowns.top_severity_groups,
     "weekday_severity": breakdowns.weekday_severity,
+    "street_hotspots": breakdowns.street_hotspots,
+    "road_user_casualties": breakdowns.road_user_casualties,
+    "geo_cells": breakdowns.geo_cells,
     "casualties_by_borough_month": breakdowns.casualties_by_borough_month,
     "injury_share_by_borough": breakdowns.injury_share_by_borough,
     "vehicle_injury_rates": breakdowns.vehicle_injury_rates,

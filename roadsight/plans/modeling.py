@@ -1,17 +1,21 @@
 """Labels, weights, features, chi-square tests and the two injury classifiers of the study.
 
-The weighted clean table is checkpointed once per job (to the cluster's
-checkpoint folder), so fitting, scoring and the long-form feature tables
+The weighted clean table is written once per job (to the shared
+workspace), so fitting, scoring and the long-form feature tables
 never recompute the report de-duplication, and a lost executor does not
 send the job back to the raw files. Fitted pipelines (feature stages plus
 model) are saved under the workspace, keyed by a signature of their
-training rows, and reloaded by later jobs on the same rows.
+training rows and settings, and reloaded by later jobs with the same ones.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,7 @@ from roadsight.operators.sampling import assign_parts
 from roadsight.operators.sampling import class_weights as inverse_frequency_weights
 from roadsight.operators.stats import chi_square, independence
 from roadsight.plans import study
-from roadsight.sources.sinks import output_dir, write_and_read
+from roadsight.sources.sinks import output_dir, workspace_dir, write_and_read
 
 # The study's feature layout: borough indicators, fractional hour, clock hour,
 # then month, factor group and vehicle group indicators; degree-3 expansion.
@@ -52,8 +56,8 @@ METRIC_COLUMNS = ["tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder, with its lineage cut."""
-    return df.checkpoint(eager=True)
+    """``df`` written to a new table in the workspace, with its lineage cut."""
+    return write_and_read(df, f"{workspace_dir(df.sparkSession)}/roadsight/steps/{uuid.uuid4().hex}")
 
 
 def weighted_rows(spark: SparkSession, source: str, reports: DataFrame | None = None) -> DataFrame:
@@ -134,11 +138,12 @@ class Trained:
 
 
 def _signature(rows: DataFrame) -> str:
-    """A short fingerprint of training rows: their count and an order-free hash sum."""
+    """A short fingerprint of training rows and of all settings of the features and models."""
+    settings = (SPEC, TREE_DEPTH, TREE_BINS, SPLIT_SEED, LOGISTIC_REG, LOGISTIC_ITERATIONS, LOGISTIC_TOLERANCE, LOGISTIC_THRESHOLD)
     cols = ["collision_id", "level_index", "weight"] + CATEGORICAL + SPEC.numeric
     hashed = F.xxhash64(*cols).cast("decimal(38,0)")
     row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("h")).collect()[0]
-    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFF:012x}"
+    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFF:012x}-{zlib.crc32(repr(settings).encode()):08x}"
 
 
 def trained(spark: SparkSession, source: str, kind: str, reports: DataFrame | None = None) -> Trained:
@@ -159,8 +164,9 @@ def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
     path = f"{model_root}/{kind}-{_signature(train)}"
     try:
         return Trained(PipelineModel.load(path), path, train, test)
-    except Exception:  # not saved yet, or an incomplete earlier save
-        pass
+    except (Py4JJavaError, AnalysisException) as missing:  # not saved yet, or an incomplete earlier save
+        if "does not exist" not in str(missing):
+            raise
     stages = feat.fit_feature_stages(train, SPEC)
     encoded = stages.transform(train)
     extra = []

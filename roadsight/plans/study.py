@@ -11,7 +11,9 @@ except the ten vehicle rules, which become one CASE expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,26 +79,32 @@ CLEAN_COLUMNS = BINNED_COLUMNS + ["time_continuous", "severity_level"]
 WEIGHTED_COLUMNS = CLEAN_COLUMNS + ["level_index", "weight"]
 
 
-@dataclass(frozen=True)
 class StudyInputs:
-    """The raw report table and the two rule tables the study reads."""
+    """The raw report table and the two rule tables, each opened when it is first needed."""
+
+    def __init__(self, spark: SparkSession, source: str, reports: DataFrame | None = None):
+        self._spark, self._source, self._reports = spark, source, reports
+
+    @cached_property
+    def crashes(self) -> DataFrame:
+        return self._reports if self._reports is not None else read_table(self._spark, self._source, "crashes")
 
-    crashes: DataFrame
-    factor_groups: DataFrame
-    vehicle_rules: DataFrame
+    @cached_property
+    def factor_groups(self) -> DataFrame:
+        return read_table(self._spark, self._source, "factor_groups")
+
+    @cached_property
+    def vehicle_rules(self) -> DataFrame:
+        return read_table(self._spark, self._source, "vehicle_rules")
 
 
 def load_inputs(spark: SparkSession, source: str, reports: DataFrame | None = None) -> StudyInputs:
-    """Read the study's tables from a folder of Parquet tables.
+    """The study's tables in a folder of Parquet tables.
 
     ``reports`` replaces the ``crashes`` table, e.g. with the amended
     current reports, while the rule tables still come from ``source``.
     """
-    return StudyInputs(
-        crashes=reports if reports is not None else read_table(spark, source, "crashes"),
-        factor_groups=read_table(spark, source, "factor_groups"),
-        vehicle_rules=read_table(spark, source, "vehicle_rules"),
-    )
+    return StudyInputs(spark, source, reports)
 
 
 def study_columns(crashes: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
@@ -133,22 +141,28 @@ def vehicle_rule_list(vehicle_rules: DataFrame) -> list[tuple[int, str, str]]:
     return [(r["rule_order"], r["pattern"], r["vehicle_group"]) for r in rows]
 
 
+def with_factor_group(rows: DataFrame, inputs: StudyInputs) -> DataFrame:
+    """Add the group of the first vehicle's factor by exact lookup."""
+    return lookup_exact(rows, inputs.factor_groups, "factor", "factor", "factor_group", "contributing_factor_binned")
+
+
+def with_vehicle_group(rows: DataFrame, inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Add the group of the first vehicle by the ordered rules."""
+    rules = [(pattern, group) for _, pattern, group in vehicle_rule_list(inputs.vehicle_rules)]
+    return rows.withColumn("vehicle_type", recode_patterns("vehicle", rules, config.vehicle_default))
+
+
+def with_time_of_day(rows: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Add the clock hour and the period of the day."""
+    rows = rows.withColumn("crash_hour", clock_hour("crash_time"))
+    return rows.withColumn("time_of_day", bin_ranges("crash_hour", config.day_periods, config.day_period_default))
+
+
 def with_bins(rows: DataFrame, inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
     """Fill the borough and add the five binned columns to scoped-shaped rows."""
-    rules = vehicle_rule_list(inputs.vehicle_rules)
-    filled = fill_missing(rows, {"borough": config.borough_fill})
-    looked_up = lookup_exact(
-        filled, inputs.factor_groups, "factor", "factor", "factor_group", "contributing_factor_binned"
-    )
-    hour = clock_hour("crash_time")
-    return looked_up.withColumns(
-        {
-            "vehicle_type": recode_patterns("vehicle", [(p, g) for _, p, g in rules], config.vehicle_default),
-            "month": date_part("crash_date", "month"),
-            "crash_hour": hour,
-            "time_of_day": bin_ranges(hour, config.day_periods, config.day_period_default),
-        }
-    )
+    filled = with_factor_group(fill_missing(rows, {"borough": config.borough_fill}), inputs)
+    binned_rows = with_time_of_day(with_vehicle_group(filled, inputs, config), config)
+    return binned_rows.withColumn("month", date_part("crash_date", "month"))
 
 
 def binned(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
@@ -188,6 +202,16 @@ def clean_copies(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFram
     return completed(with_bins(rows, inputs, config), config).select(*CLEAN_COLUMNS)
 
 
+def clean_values(inputs: StudyInputs, columns: Sequence[str], config: StudyConfig = DEFAULT) -> DataFrame:
+    """The given columns of the clean table, one row per report, with its ``collision_id``.
+
+    Reports are binned before their copies collapse, so that only the id and
+    these columns are shuffled, not the texts they come from.
+    """
+    names = list(dict.fromkeys(["collision_id", *columns]))
+    return one_per_key(clean_copies(inputs, config).select(*names), "collision_id", exact_copies=True)
+
+
 ALL_YEARS_COLUMNS = [
     "collision_id",
     "year",

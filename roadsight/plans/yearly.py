@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadsight.operators.cleaning import exclude_value
 from roadsight.operators.profiling import contingency
 from roadsight.plans import study
-from roadsight.sources.sinks import output_dir, write_table
+from roadsight.sources.sinks import output_dir, write_and_read
 
 
 def _all_years(spark: SparkSession, source: str) -> DataFrame:
@@ -18,12 +18,10 @@ def _all_years(spark: SparkSession, source: str) -> DataFrame:
 def clean_incidents_all_years(spark: SparkSession, source: str) -> DataFrame:
     """Write the clean table of every year partitioned by year and return the written table.
 
-    Only the years present in this run are replaced, so a rerun after a
-    stop leaves one copy of each year.
+    The whole table is replaced: a year that has left the source leaves the table.
     """
     path = output_dir(spark, source, "clean_incidents_all_years")
-    write_table(_all_years(spark, source), path, partition_by=["year"])
-    return spark.read.parquet(path).select(*study.ALL_YEARS_COLUMNS)
+    return write_and_read(_all_years(spark, source), path, partition_by=["year"])
 
 
 def yearly_borough_severity(spark: SparkSession, source: str) -> DataFrame:

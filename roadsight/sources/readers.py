@@ -42,11 +42,12 @@ def read_csv(
     values that do not convert become NULL instead of failing the job.
     Reading text first avoids the extra pass and the guesses of schema
     inference (a column of ``9:30`` values is never taken for a timestamp).
+    A quote inside a quoted value is doubled, as spreadsheets write it.
     ``multi_line`` allows quoted values with line breaks (files are then
     read whole rather than split). ``null_value`` is the text that stands
     for NULL; by default an empty field is NULL, and so is a quoted empty one.
     """
-    options = dict(header=True, sep=sep, inferSchema=False, mode="PERMISSIVE", multiLine=multi_line)
+    options = dict(header=True, sep=sep, inferSchema=False, mode="PERMISSIVE", multiLine=multi_line, escape='"')
     if null_value is not None:
         options["nullValue"] = null_value
     df = spark.read.options(**options).csv(path)

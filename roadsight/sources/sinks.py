@@ -1,8 +1,9 @@
 """Writers that leave exactly one copy of a table, even when a run is repeated.
 
 Every write replaces the named table folder through Spark's commit protocol:
-task output is staged and only a committed job becomes visible, so a run
-stopped half-way and started again ends with one complete copy. The
+task output is staged and only a committed job becomes visible. The old copy
+goes before the new one is complete: after a stopped run the table is missing
+until the next run, which leaves one complete copy. The
 folders are those of tables this library writes; it never deletes files
 by itself.
 """
@@ -45,12 +46,12 @@ def output_dir(spark: SparkSession, source: str, *parts: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as the Parquet table at ``path``, replacing any earlier copy.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so a rerun leaves one copy of each.
+    With ``partition_by`` the table has a folder per value; folders of values
+    that ``df`` no longer has go as well.
     """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path)
 
 
@@ -58,4 +59,4 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] | None
     """Write ``df`` to ``path`` and return the written table, which has no lineage to cut."""
     write_table(df, path, partition_by)
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

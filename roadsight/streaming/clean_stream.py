@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsight.plans import study
-from roadsight.sources.readers import read_table
 from roadsight.sources.streams import stream_table
 from roadsight.streaming.common import run_until_caught_up, stream_dirs
 
@@ -21,11 +20,8 @@ def clean_rows_stream(spark: SparkSession, source: str, config: study.StudyConfi
     watermark, because a repeat may arrive arbitrarily late; with a large
     backlog use the RocksDB state store provider.
     """
-    inputs = study.StudyInputs(
-        crashes=stream_table(spark, source, "crashes", max_files_per_trigger=MAX_FILES_PER_TRIGGER),
-        factor_groups=read_table(spark, source, "factor_groups"),
-        vehicle_rules=read_table(spark, source, "vehicle_rules"),
-    )
+    arriving = stream_table(spark, source, "crashes", max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    inputs = study.load_inputs(spark, source, arriving)
     rows = study.filter_year(study.dated(inputs.crashes, config), "crash_date", config.year)
     clean = study.completed(study.with_bins(rows, inputs, config), config).select(*study.CLEAN_COLUMNS)
     return clean.dropDuplicates(["collision_id"])
