@@ -16,15 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-WAITING = 512  # pieces among which a sequence chooses
-CACHED_WORDS = 700_000
+WAITING = 128  # pieces among which a sequence chooses
+CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 256
 #: White space around a single blank: only there does a blank not begin a new token.
 _JOINED_BLANK = re.compile(r"\s (?:\s|\Z)")
+#: The pieces of text that byte-level vocabularies of this kind encode one by one.
+_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
     The byte-level vocabulary never joins characters across a blank before a word, so each
-    word is encoded once and then looked up.
+    word is put together once, from pieces that are encoded once, and then looked up.
     """
 
     def __init__(self, path: str):
@@ -48,24 +52,31 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
-    def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if _JOINED_BLANK.search(text):
-            return self._encoded([text])[0]
-        first, *words = text.split(" ")
-        missing = list(set(words).difference(self._known))
-        if missing:
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-                missing = list(set(words))
-            self._known.update(zip(missing, self._encoded([f" {word}" for word in missing]), strict=True))
-        return (self._encoded([first])[0] if first else b"") + b"".join(map(self._known.__getitem__, words))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        cut = [None if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
+        missing = set().union(*(words[1:] for words in cut if words)).difference(self._known)
+        if len(self._known) + len(missing) > CACHED_WORDS:
+            self._known.clear()
+            missing = set().union(*(words[1:] for words in cut if words))
+        self._learn(list(missing))
+        found, whole = self._known.__getitem__, iter(self._encoded([words[0] if words else text for words, text in zip(cut, texts, strict=True)]))
+        return [next(whole) + b"".join(map(found, words[1:] if words else ())) for words in cut]
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self._pieces) > CACHED_WORDS:
+            self._pieces.clear()
+        cut = [_PIECES.findall(f" {word}") for word in words]
+        missing = list(set().union(*cut).difference(self._pieces))
+        self._pieces.update(zip(missing, self._encoded(missing), strict=True))
+        found = self._pieces.__getitem__
+        self._known.update(zip(words, [b"".join(map(found, pieces)) for pieces in cut], strict=True))
 
 
 @functools.cache
@@ -90,6 +101,10 @@ class Packer:
         for start in range(0, total, longest):
             piece = ids[4 * start : 4 * (start + longest)]
             length = len(piece) // 4
+            if length == longest <= self._limits[2] and self._limits[1] >= 1:  # a full sequence by itself
+                self.packed.append((key, start, piece, total, self._sequence, 0))
+                self._sequence += 1
+                continue
             self._pieces.append((key, start, piece, total))
             self._needs = np.vstack([self._needs, [length, 1, length - min(length, max(0, free - start))]])
         while len(self._pieces) > WAITING:
@@ -167,10 +182,12 @@ def pack(
         key_type = pa.null()
         for batch in batches:
             key_type = batch.column(0).type
-            for one, question, body in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                asked = encode(question or "")
-                packer.add(one, asked + encode(body or "") + end, len(asked) // 4)
-                if len(packer.packed) >= 4096:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                keys, prompts, texts = (column.to_pylist() for column in batch.slice(at, TEXTS_AT_ONCE).columns)
+                asked, answered = encode([text or "" for text in prompts]), encode([text or "" for text in texts])
+                for one, first, rest in zip(keys, asked, answered, strict=True):
+                    packer.add(one, first + rest + end, len(first) // 4)
+                if packer.packed:
                     yield packed()
         packer.finish()
         if packer.packed:
