@@ -180,28 +180,27 @@ def expanded_entries(entries: DataFrame, key: str, degree: int) -> DataFrame:
     ..., its position among all monomials including the constant is
     sum_k C(s_k + degree - k, degree - k), and its slot is that minus one.
     Only the products of non-zero inputs are generated, at most
-    C(m + degree, degree) - 1 rows for m non-zero inputs.
+    C(m + degree, degree) - 1 rows for m non-zero inputs, from each row's
+    own array: every product is extended by the inputs up to its last one.
     """
-    base = entries.select(key, "entries")
-    frames = []
-    current = base.select(key, "entries", F.posexplode("entries").alias("p0", "e0"))
-    for t in range(1, degree + 1):
-        factors = [F.col(f"e{i}") for i in range(t)]
-        slots_desc = [f["slot"] for f in reversed(factors)]  # positions are non-decreasing
-        position = F.lit(0).cast("bigint")
-        for k, s in enumerate(slots_desc):
-            position = position + _choose(s.cast("bigint") + F.lit(degree - k), degree - k)
-        value = factors[0]["value"]
-        for f in factors[1:]:
-            value = value * f["value"]
-        frames.append(current.select(key, (position - 1).alias("slot"), value.alias("value")))
-        if t < degree:
-            nxt = current.select("*", F.posexplode("entries").alias(f"p{t}", f"e{t}"))
-            current = nxt.where(F.col(f"p{t}") >= F.col(f"p{t - 1}"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+
+    def extended(product: Column | None, k: int):
+        def by(entry: Column, at: Column) -> Column:
+            place = _choose(entry["slot"].cast("bigint") + F.lit(degree - k), degree - k)
+            if product is None:
+                return F.struct(at.alias("at"), place.alias("place"), entry["value"].alias("value"))
+            value = product["value"] * entry["value"]
+            return F.struct(at.alias("at"), (product["place"] + place).alias("place"), value.alias("value"))
+
+        return by
+
+    rows = entries.select(key, "entries", F.transform("entries", extended(None, 0)).alias("__1"))
+    for k in range(1, degree):
+        longer = F.transform(f"__{k}", lambda p: F.transform(F.slice("entries", 1, p["at"] + 1), extended(p, k)))
+        rows = rows.withColumn(f"__{k + 1}", F.flatten(longer))
+    # A product of fewer than `degree` inputs has the constant for the others, whose places are 0.
+    products = rows.select(key, F.inline(F.concat(*[f"__{k}" for k in range(1, degree + 1)])))
+    return products.select(key, (F.col("place") - 1).alias("slot"), "value")
 
 
 def entries_long(entries: DataFrame, key: str) -> DataFrame:

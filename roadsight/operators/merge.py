@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def latest_changes(changes: DataFrame, key: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key the change with the largest ``order`` tuple: ``key`` and ``columns``.
+
+    Arrival order is irrelevant, and exact repeats of a change pick the same winner.
+    """
+    winners = changes.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("__w"))
+    return winners.select(key, "__w.*")
+
+
 def latest_versions(
     base: DataFrame,
     changes: DataFrame,
@@ -17,34 +26,23 @@ def latest_versions(
     kind: str,
     delete_kinds: Sequence[str],
     change_id: str,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The current version of every key after applying ``changes`` to ``base``.
 
-    For each key the change with the largest ``order`` tuple wins (arrival
-    order is irrelevant, and exact repeats of a change pick the same
-    winner). A winner whose ``kind`` is in ``delete_kinds`` removes the key;
-    any other winner replaces every column in ``columns``, NULLs included,
-    whether or not ``base`` holds the key. Keys without changes keep their
-    base values. ``change_id`` of the winner (NULL for unchanged keys) and
-    ``carry`` columns of the winner are returned alongside.
-
-    One shuffle on the key: base rows and changes are unioned with a
-    priority below every change and reduced by ``max_by`` with partial
-    aggregation, so base copies and repeated changes collapse map-side.
+    For each key the latest change wins. A winner whose ``kind`` is in
+    ``delete_kinds`` removes the key; any other winner replaces every column
+    in ``columns``, NULLs included, whether or not ``base`` holds the key.
+    Keys without changes keep their base values; base rows with equal keys
+    are exact copies and count once. ``change_id`` of the winner (NULL for
+    unchanged keys) is returned alongside.
+
+    Only the changes are sorted. The base is shuffled once, by key, to leave
+    out changed keys against a hash table of those keys; its copies collapse
+    in the same stage. Pass only the columns that are needed: the others are
+    then never read.
     """
-    order = list(order)
-    extra = [change_id, kind, *order, *carry]
-    base_rows = base.select(
-        key,
-        *columns,
-        *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in dict.fromkeys(extra)],
-        F.lit(0).alias("__priority"),
-    )
-    change_rows = changes.select(key, *columns, *dict.fromkeys(extra), F.lit(1).alias("__priority"))
-    both = base_rows.unionByName(change_rows)
-    value_cols = list(columns) + list(dict.fromkeys(extra))
-    ranking = F.struct(F.col("__priority"), *[F.col(c) for c in order])
-    winners = both.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), ranking).alias("__w"))
-    kept = winners.where(F.col(f"__w.{kind}").isNull() | ~F.col(f"__w.{kind}").isin(*delete_kinds))
-    return kept.select(key, *[F.col(f"__w.{c}").alias(c) for c in value_cols])
+    winners = latest_changes(changes, key, [*columns, kind, change_id], order)
+    changed = changes.select(key).distinct().hint("shuffle_hash")
+    unchanged = base.select(key, *columns).join(changed, key, "left_anti").distinct()
+    kept = winners.where(F.col(kind).isNull() | ~F.col(kind).isin(*delete_kinds)).select(key, *columns, change_id)
+    return unchanged.withColumn(change_id, F.lit(None).cast(changes.schema[change_id].dataType)).unionByName(kept)

@@ -8,6 +8,8 @@ never change the winner, so applying the feed twice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +22,28 @@ from roadsight.sources.readers import read_table
 from roadsight.sources.schemas import RECORD_COLUMNS
 from roadsight.sources.sinks import output_dir, write_and_read
 
-CURRENT_COLUMNS = ["collision_id", *RECORD_COLUMNS, "last_update_id"]
 DELETE_KINDS = ("retract",)
 WIN_ORDER = ("received_at", "update_id")
 
 
-def merge_feed(crashes: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current version of every report: ``collision_id``, the record columns and ``last_update_id``."""
+def merge_feed(crashes: DataFrame, updates: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Current version of every report: ``collision_id``, the given record columns and ``last_update_id``."""
     merged = latest_versions(
         crashes,
         updates,
         key="collision_id",
-        columns=RECORD_COLUMNS,
+        columns=columns,
         order=WIN_ORDER,
         kind="change_kind",
         delete_kinds=DELETE_KINDS,
         change_id="update_id",
     )
-    return merged.withColumnRenamed("update_id", "last_update_id").select(*CURRENT_COLUMNS)
+    return merged.withColumnRenamed("update_id", "last_update_id")
 
 
-def current_reports(spark: SparkSession, source: str) -> DataFrame:
-    """The merged current reports of ``source``, lazily."""
-    return merge_feed(read_table(spark, source, "crashes"), read_table(spark, source, "crash_updates"))
+def current_reports(spark: SparkSession, source: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The merged current reports of ``source`` with the given record columns, lazily."""
+    return merge_feed(read_table(spark, source, "crashes"), read_table(spark, source, "crash_updates"), columns)
 
 
 def current_crashes(spark: SparkSession, source: str) -> DataFrame:
@@ -50,26 +51,29 @@ def current_crashes(spark: SparkSession, source: str) -> DataFrame:
     return write_and_read(current_reports(spark, source), output_dir(spark, source, "current_crashes"))
 
 
-def current_clean(spark: SparkSession, source: str) -> DataFrame:
-    """The clean study table computed over the current reports, lazily."""
-    return study.clean(study.load_inputs(spark, source, current_reports(spark, source)))
+def current_inputs(spark: SparkSession, source: str) -> study.StudyInputs:
+    """The study's tables with the current reports, of which only the study's columns are merged."""
+    columns = [c for c in study.DEFAULT.columns if c != "collision_id"]
+    return study.load_inputs(spark, source, current_reports(spark, source, columns))
 
 
 def current_clean_incidents(spark: SparkSession, source: str) -> DataFrame:
     """The clean study table rebuilt from the current reports, written as the refreshed table."""
-    return write_and_read(current_clean(spark, source), output_dir(spark, source, "current_clean_incidents"))
+    return write_and_read(study.clean(current_inputs(spark, source)), output_dir(spark, source, "current_clean_incidents"))
 
 
 def current_severity_counts(spark: SparkSession, source: str) -> DataFrame:
     """Severity grade counts of the clean table after all amendments."""
-    return value_counts(current_clean(spark, source), "severity_level").orderBy(*count_order(["severity_level"]))
+    grades = study.clean_values(current_inputs(spark, source), ["severity_level"])
+    return value_counts(grades, "severity_level").orderBy(*count_order(["severity_level"]))
 
 
 def severity_changes(spark: SparkSession, source: str) -> DataFrame:
     """How amendments move reports between severity grades, into or out of the clean table."""
-    inputs = study.load_inputs(spark, source)
-    before = study.clean(inputs).select("collision_id", F.col("severity_level").alias("before"))
-    after = current_clean(spark, source).select("collision_id", F.col("severity_level").alias("after"))
+    before, after = (
+        study.clean_values(inputs, ["severity_level"]).withColumnRenamed("severity_level", name)
+        for inputs, name in ((study.load_inputs(spark, source), "before"), (current_inputs(spark, source), "after"))
+    )
     pairs = before.join(after, "collision_id", "full").select(
         F.coalesce("before", F.lit("absent")).alias("before"), F.coalesce("after", F.lit("absent")).alias("after")
     )

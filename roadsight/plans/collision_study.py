@@ -16,6 +16,7 @@ from roadsight.operators.cleaning import exclude_value
 from roadsight.operators.profiling import column_profile, contingency, count_order, null_counts
 from roadsight.operators.stats import chi_square
 from roadsight.plans import modeling, study
+from roadsight.sources.readers import read_report_export
 from roadsight.sources.sinks import output_dir, write_and_read, write_table
 
 # Breakdowns of the clean table: output name -> grouping keys (and whether 'other' borough is left out).
@@ -36,13 +37,21 @@ BINNED_COUNTS = {
 SCOPED_COUNTS = {"raw_factor_counts": ["factor"], "raw_vehicle_counts": ["vehicle"]}
 
 
-def run_study(spark: SparkSession, source: str, out: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
+def run_study(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    config: study.StudyConfig = study.DEFAULT,
+    export: str | None = None,
+) -> DataFrame:
     """Run the study over the tables in ``source`` and write every result table under ``out``.
 
+    ``export`` is the path of a raw CSV export, whose reports then replace the
+    ``crashes`` table; ``source`` needs to hold only the two rule tables.
     Returns the metrics table: one row per model with confusion counts,
     accuracy, precision, recall and F1 on the shared held-out rows.
     """
-    inputs = study.load_inputs(spark, source)
+    inputs = study.load_inputs(spark, source, read_report_export(spark, export) if export else None)
     scoped = modeling.materialized(study.scoped(inputs, config))
     write_table(column_profile(scoped, study.SCOPED_COLUMNS[1:]), f"{out}/profile_scoped")
     for name, keys in SCOPED_COUNTS.items():

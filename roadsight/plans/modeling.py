@@ -119,8 +119,8 @@ def feature_association(spark: SparkSession, source: str) -> DataFrame:
 
 def variable_independence(spark: SparkSession, source: str) -> DataFrame:
     """Chi-square test of each categorical study variable against the three severity grades."""
-    clean = study.clean(study.load_inputs(spark, source))
     variables = ["borough", "time_of_day", "month", "contributing_factor_binned", "vehicle_type"]
+    clean = study.clean_values(study.load_inputs(spark, source), [*variables, "severity_level"])
     return independence(clean, variables, "severity_level")
 
 
@@ -156,6 +156,17 @@ def trained(spark: SparkSession, source: str, kind: str, reports: DataFrame | No
     return trained_on(weighted, kind, output_dir(spark, source, "models"))
 
 
+def grouped_rows(rows: DataFrame) -> DataFrame:
+    """Rows with equal label and features as one, with their number ``reports`` and summed ``weight``.
+
+    Both classifiers learn the same from it, but the rows they hold are bounded by the
+    combinations of features that occur. Sorted, so that a rerun draws the same split candidates.
+    """
+    keys = ["level_index", *CATEGORICAL, *SPEC.numeric]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"), F.sum("weight").alias("weight"))
+    return groups.sortWithinPartitions(*keys)
+
+
 def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
     """Fit (or reload) the ``kind`` pipeline on the training part of a materialised weighted table."""
     parts = split_parts(weighted)
@@ -168,14 +179,16 @@ def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
         if "does not exist" not in str(missing):
             raise
     stages = feat.fit_feature_stages(train, SPEC)
-    encoded = stages.transform(train)
+    encoded = stages.transform(materialized(grouped_rows(train)))
     extra = []
     if kind == "tree":
         # Slots that are zero on every training row offer no split candidate, so the
         # tree is fitted on the others only; its splits and predictions are the same.
         used = VectorSlicer(inputCol="expanded_features", outputCol="tree_features", indices=mdl.nonzero_slots(encoded, "expanded_features"))
         extra = [used]
-        model = mdl.fit_decision_tree(used.transform(encoded), "tree_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED)
+        model = mdl.fit_decision_tree(
+            used.transform(encoded), "tree_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED, weight="reports"
+        )
     elif kind == "logistic":
         model = mdl.fit_logistic(
             encoded,
@@ -241,7 +254,7 @@ def fit_decision_tree(spark: SparkSession, source: str) -> DataFrame:
         F.col("prediction").cast("int").alias("prediction"),
         F.col("impurity"),
         F.col("gain"),
-        F.col("rawCount").alias("training_rows"),
+        F.aggregate("impurityStats", F.lit(0.0), lambda total, n: total + n).cast("bigint").alias("training_rows"),
     ).orderBy("node_id")
 
 
@@ -271,6 +284,6 @@ def score_current_incidents(spark: SparkSession, source: str) -> DataFrame:
 
     t = trained(spark, source, "logistic")
     model = PipelineModel.load(t.path)
-    current = study.clean(study.load_inputs(spark, source, amendments.current_reports(spark, source)))
+    current = study.clean(amendments.current_inputs(spark, source))
     scored = logistic_scores(Trained(model, t.path, t.train, t.test), study.labelled(current), keep=("severity_level",))
     return write_and_read(scored, output_dir(spark, source, "current_incident_scores"))

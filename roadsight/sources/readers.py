@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadsight.sources.schemas import SCHEMAS
+from roadsight.sources.schemas import CRASHES_SCHEMA, SCHEMAS
+
+# Other headers that exports use for the report id.
+REPORT_IDS = ("incident_id", "unique_key")
 
 
 def table_path(root: str, name: str) -> str:
@@ -59,3 +62,26 @@ def read_csv(
             raise ValueError(f"columns {missing} are not in the file header {df.columns}")
         df = df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
     return df
+
+
+def read_report_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Collision reports from a raw CSV export, as a table with the columns of ``crashes``.
+
+    Headers match without regard to case, and blanks count as underscores
+    (``CRASH DATE`` is ``crash_date``). Columns that the export lacks are
+    NULL, further ones are left out. An export without report ids is refused,
+    as its repeated reports could not be told apart.
+    """
+    raw = read_csv(spark, path, multi_line=multi_line)
+    headers = {"_".join(c.strip().lower().split()): c for c in raw.columns}
+    for other in REPORT_IDS:
+        if other in headers:
+            headers.setdefault("collision_id", headers[other])
+    if "collision_id" not in headers:
+        raise ValueError(f"no report id among the headers {raw.columns}")
+    return raw.select(
+        *[
+            (raw[f"`{headers[f.name]}`"].try_cast(f.dataType) if f.name in headers else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in CRASHES_SCHEMA
+        ]
+    )

@@ -1,75 +1,51 @@
-"""Apply the amendment feed as a stream of upserts and deletes to the current reports table."""
+"""Apply the amendment feed as a stream of upserts and deletes to the current reports table.
+
+The table is kept as the original reports plus one folder of changes per
+micro-batch. A batch writes only its own winning changes, so its cost follows
+the batch and not the table; reading merges the changes into the reports.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadsight.plans.amendments import CURRENT_COLUMNS, DELETE_KINDS, WIN_ORDER
-from roadsight.operators.cleaning import one_per_key
+from roadsight.operators.merge import latest_changes
+from roadsight.plans.amendments import WIN_ORDER, merge_feed
 from roadsight.sources.readers import read_table
-from roadsight.sources.schemas import RECORD_COLUMNS
+from roadsight.sources.schemas import CRASH_UPDATES_SCHEMA
 from roadsight.sources.sinks import write_table
 from roadsight.sources.streams import committed_versions, stream_table
 from roadsight.streaming.common import run_until_caught_up, stream_dirs
 
 MAX_FILES_PER_TRIGGER = 4
-# Bookkeeping columns of the state table: the winning change so far, and whether it came from the feed.
-STATE_COLUMNS = ["collision_id", *RECORD_COLUMNS, "update_id", "change_kind", "received_at", "from_feed"]
 
 
-def initial_state(crashes: DataFrame) -> DataFrame:
-    """State before any update: every report once, with no winning change."""
-    return one_per_key(crashes, "collision_id", exact_copies=True).select(
-        "collision_id",
-        *RECORD_COLUMNS,
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(None).cast("string").alias("change_kind"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        F.lit(0).alias("from_feed"),
-    )
+def write_changes(batch: DataFrame, table: str, epoch: int) -> None:
+    """Add a batch's upserts and deletes to the table; a replayed batch replaces its own folder."""
+    values = [c for c in CRASH_UPDATES_SCHEMA.fieldNames() if c != "collision_id"]
+    write_table(latest_changes(batch, "collision_id", values, WIN_ORDER), f"{table}/{epoch}")
 
 
-def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """New state: per collision_id, the row with the largest (from_feed, received_at, update_id).
+def current_view(crashes: DataFrame, table: str) -> DataFrame:
+    """The reports after all committed changes.
 
-    Retracted reports stay in the state as tombstones (their winning change
-    is kept), so an older amendment arriving later cannot bring them back.
-    Replaying a batch yields the same state. One shuffle on collision_id
-    with partial aggregation.
+    Deletes stay in their batch's folder, so an older amendment arriving
+    later cannot bring a report back.
     """
-    changes = updates.select(*STATE_COLUMNS[:-1], F.lit(1).alias("from_feed"))
-    both = state.select(*STATE_COLUMNS).unionByName(changes)
-    rank = F.struct("from_feed", *WIN_ORDER)
-    winners = both.groupBy("collision_id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), rank).alias("w"))
-    return winners.select("collision_id", *[F.col(f"w.{c}").alias(c) for c in STATE_COLUMNS[1:]])
-
-
-def current_view(state: DataFrame) -> DataFrame:
-    """Reports present in the state: tombstones removed, bookkeeping reduced to ``last_update_id``."""
-    present = state.where(F.col("change_kind").isNull() | ~F.col("change_kind").isin(*DELETE_KINDS))
-    return present.withColumnRenamed("update_id", "last_update_id").select(*CURRENT_COLUMNS)
+    spark = crashes.sparkSession
+    folders = [f"{table}/{epoch}" for epoch in committed_versions(spark, table)]
+    reader = spark.read.schema(CRASH_UPDATES_SCHEMA)
+    changes = reader.parquet(*folders) if folders else spark.createDataFrame([], CRASH_UPDATES_SCHEMA)
+    return merge_feed(crashes, changes)
 
 
 def streaming_current_crashes(spark: SparkSession, source: str) -> DataFrame:
     """Upsert and delete each micro-batch of the feed into the current reports table; return it.
 
-    Each batch writes a new version of the state table, numbered by the
-    batch, from the latest committed version before it. A replayed batch
-    rewrites its own version from the same predecessor, so restarts
-    neither lose nor repeat updates, and readers only see committed
-    versions.
+    Restarts neither lose nor repeat updates, and readers only see committed batches.
     """
     table, checkpoint = stream_dirs(spark, source, "current_crashes")
-    crashes = read_table(spark, source, "crashes")
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        earlier = [v for v in committed_versions(spark, table) if v < epoch]
-        state = spark.read.parquet(f"{table}/{earlier[-1]}") if earlier else initial_state(crashes)
-        write_table(apply_updates(state, batch), f"{table}/{epoch}")
-
     feed = stream_table(spark, source, "crash_updates", max_files_per_trigger=MAX_FILES_PER_TRIGGER)
-    run_until_caught_up(feed.writeStream.foreachBatch(merge_batch), checkpoint)
-    versions = committed_versions(spark, table)
-    state = spark.read.parquet(f"{table}/{versions[-1]}") if versions else initial_state(crashes)
-    return current_view(state)
+    writer = feed.writeStream.foreachBatch(lambda batch, epoch: write_changes(batch, table, epoch))
+    run_until_caught_up(writer, checkpoint)
+    return current_view(read_table(spark, source, "crashes"), table)

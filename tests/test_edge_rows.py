@@ -7,11 +7,9 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadsight.plans import study
-from roadsight.sources.readers import read_csv
-from roadsight.sources.schemas import CRASHES_SCHEMA
+from roadsight.sources.readers import read_csv, read_report_export
 from tests.conftest import sf
 
 # Made-up reports for the test: rows 9-11 fail the year filter, rows 12-16 are incomplete.
@@ -22,7 +20,7 @@ EDGE_CSV = """incident_id,CRASH DATE,CRASH TIME,BOROUGH,NUMBER OF PERSONS INJURE
 4,6/15/2022,11:59,BROOKLYN,5,0,Unsafe Speed,SUV
 5,6/15/2022,12:00,MANHATTAN,0,1,Alcohol Involvement,Pedicab
 6,7/4/2022,17:59,STATEN ISLAND,0,0,Brakes Defective,VAN TRUCK
-7,7/4/2022,18:00,BRONX,2,0,Passenger Distraction,"Station Wagon, 4 dr"
+7,7/4/2022,18:00,BRONX,2,0,Passenger Distraction,"Station Wagon, ""4 dr"", red"
 8,9/9/2022,23:30,BRONX,0,0,Animals Action,E-Scooter
 9,12/31/2021,8:00,BRONX,0,0,Glare,Bus
 10,1/1/2023,8:00,BRONX,0,0,Glare,Bus
@@ -34,17 +32,6 @@ EDGE_CSV = """incident_id,CRASH DATE,CRASH TIME,BOROUGH,NUMBER OF PERSONS INJURE
 16,5/5/2022,8:00,BRONX,,0,Glare,Bus
 """
 
-RENAME = {
-    "incident_id": "collision_id",
-    "CRASH DATE": "crash_date",
-    "CRASH TIME": "crash_time",
-    "BOROUGH": "borough",
-    "NUMBER OF PERSONS INJURED": "number_of_persons_injured",
-    "NUMBER OF PERSONS KILLED": "number_of_persons_killed",
-    "CONTRIBUTING FACTOR VEHICLE 1": "contributing_factor_vehicle_1",
-    "VEHICLE TYPE CODE 1": "vehicle_type_code_1",
-}
-
 EXPECTED = {
     1: ("BRONX", "other", "sedan", 1, "midnight", 0.0, "no injury crash"),
     2: ("QUEENS", "health issue", "bike", 12, "midnight", 5.983333, "moderate crash"),
@@ -63,11 +50,7 @@ def edge_inputs(spark):
     path = os.path.join(folder, "edge.csv")
     with open(path, "w") as f:
         f.write(EDGE_CSV)
-    types = {"collision_id": "bigint", "number_of_persons_injured": "int", "number_of_persons_killed": "int"}
-    raw = read_csv(spark, path, types=types, rename=RENAME)
-    crashes = raw.select(
-        *[F.col(c) if c in raw.columns else F.lit(None).cast(t.dataType).alias(c) for c, t in ((f.name, f) for f in CRASHES_SCHEMA)]
-    ).cache()
+    crashes = read_report_export(spark, path).cache()
     crashes.count()
     source = sf("sf0.001")
     inputs = study.load_inputs(spark, source, crashes)

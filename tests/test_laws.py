@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
+from roadsight.operators.merge import latest_versions
 from roadsight.plans import amendments, approximate, breakdowns, modeling, study
 from roadsight.sources.readers import read_table
 from roadsight.streaming import current_stream
+from roadsight.streaming.common import stream_dirs
 from tests.conftest import sf
 
 SCALES = ["sf0.01", "odd"]
@@ -81,19 +86,45 @@ def test_feed_applied_twice_changes_nothing(spark):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
-def test_streamed_feed_equals_the_batch_merge(spark):
-    source = sf("odd")
+def test_streamed_feed_equals_the_batch_merge(spark, tmp_path):
+    source, table = sf("odd"), str(tmp_path / "table")
+    crashes = read_table(spark, source, "crashes")
     batch = amendments.current_reports(spark, source)
-    state = current_stream.initial_state(read_table(spark, source, "crashes"))
     updates = read_table(spark, source, "crash_updates")
-    # Apply the feed as two random batches in either order, then replay the first batch.
+    # The later half arrives first and is replayed at the end.
     first, second = updates.randomSplit([0.5, 0.5], seed=7)
-    for part in (second, first, second):
-        state = current_stream.apply_updates(state, part)
-    streamed = current_stream.current_view(state)
+    for epoch, part in ((0, second), (1, first), (0, second)):
+        current_stream.write_changes(part, table, epoch)
+    streamed = current_stream.current_view(crashes, table)
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
 
 
+def test_stream_goes_on_after_a_restart_and_writes_only_new_changes(spark, tmp_path):
+    read_table(spark, sf("sf0.001"), "crashes").write.parquet(f"{tmp_path}/crashes.parquet")
+    parts = read_table(spark, sf("sf0.001"), "crash_updates").randomSplit([0.7, 0.3], seed=3)
+    table, _ = stream_dirs(spark, str(tmp_path), "current_crashes")
+    for part in parts:
+        part.repartition(6).write.mode("append").parquet(f"{tmp_path}/crash_updates.parquet")
+        streamed = current_stream.streaming_current_crashes(spark, str(tmp_path))
+        batch = amendments.current_reports(spark, str(tmp_path))
+        assert batch.exceptAll(streamed).count() == 0 and streamed.count() == batch.count()
+    kept = spark.read.parquet(*[f"{table}/{epoch}" for epoch in range(4)])
+    assert kept.count() <= parts[0].count() + parts[1].count()
+
+
+def test_merge_sorts_only_the_feed(spark):
+    crashes = spark.range(20).selectExpr("id % 10 as k", "'a' as v")
+    changes = spark.createDataFrame([(1, 1, "amend", 1, "b"), (1, 2, "retract", 2, None), (20, 3, "new", 1, "c")], "k long, n long, kind string, at int, v string")
+    merged = latest_versions(crashes, changes, "k", ["v"], ["at", "n"], "kind", ["retract"], "n")
+    assert sorted(map(tuple, merged.collect())) == sorted([(k, "a", None) for k in range(10) if k != 1] + [(20, "c", 3)], key=lambda r: r[0])
+    source = sf("sf0.001")
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        amendments.current_reports(spark, source).explain()
+    unchanged, winners = buffer.getvalue().split("change_kind", 1)
+    assert "ShuffledHashJoin" in unchanged and "Sort" not in unchanged.split("__w")[0] and "Sort" in winners
+
+
 def test_streaming_rerun_adds_nothing(spark):
     from roadsight.streaming.clean_stream import streaming_clean_incidents
 

@@ -12,7 +12,8 @@ from roadsight.operators import models
 from roadsight.operators.evaluation import confusion_matrix
 from roadsight.operators.lookup import ordered_rules
 from roadsight.functions import recode_patterns
-from roadsight.plans import breakdowns, modeling, study, yearly
+from roadsight.operators.stats import independence, upper_tail
+from roadsight.plans import amendments, breakdowns, collision_study, modeling, study, yearly
 from roadsight.sources.readers import read_csv
 from tests.conftest import sf
 
@@ -68,6 +69,60 @@ def test_both_classifiers_learn_a_separable_set(spark):
         assert model.transform(data).where("prediction <> label").count() == 0
 
 
+def test_grouped_rows_give_the_same_tree(spark):
+    rows = [(Vectors.dense([float(i % 7), float(i % 3)]), int(i % 7 > 3 or i % 3 == 1), 10) for i in range(210)]
+    grouped = spark.createDataFrame(rows, ["features", "label", "reports"])
+    single = grouped.select("features", "label", F.explode(F.array_repeat(F.lit(1), 10)))
+    trees = [models.fit_decision_tree(single, "features", "label"), models.fit_decision_tree(grouped, "features", "label", weight="reports")]
+    shown = [tree.toDebugString.split("\n", 1)[1] for tree in trees]
+    assert shown[0] == shown[1]
+
+
+def test_repeated_training_rows_are_one_row_of_more_weight(spark):
+    weighted = modeling.materialized(modeling.weighted_rows(spark, sf("sf0.001")))
+    ten = weighted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    one, many = modeling.grouped_rows(weighted), modeling.grouped_rows(ten)
+    assert one.count() == many.count()
+    assert many.agg(F.sum("reports")).first()[0] == 10 * weighted.count()
+
+
+def test_independence_with_more_than_ten_thousand_values(spark):
+    # Every value occurs once per outcome, so that nothing depends on anything.
+    rows = spark.range(24_000).selectExpr("id div 2 as many", "cast(null as string) as nothing", "id % 2 as outcome")
+    found = {r["variable"]: tuple(r)[1:] for r in independence(rows, ["many", "nothing"], "outcome").collect()}
+    assert found["many"] == (12_000, pytest.approx(0, abs=1e-6), 11_999, pytest.approx(1))
+    assert found["nothing"] == (1, 0.0, 0, 1.0)
+    assert [tuple(r)[1:] for r in independence(rows.limit(0), ["many"], "outcome").collect()] == [(0, 0.0, 0, 1.0)]
+
+
+@pytest.mark.parametrize("statistic, dof, chance", [(3.841459, 1, 0.05), (5.991465, 2, 0.05), (18.307038, 10, 0.05), (24.995790, 15, 0.05)])
+def test_upper_tail_at_tabulated_values(statistic, dof, chance):
+    assert upper_tail(statistic, dof) == pytest.approx(chance, abs=1e-6)
+
+
+def test_the_study_runs_on_a_raw_export(spark, tmp_path):
+    for name in ("factor_groups", "vehicle_rules"):
+        shutil.copy(f"{sf('sf0.001')}/{name}.parquet", tmp_path)
+    crashes = spark.read.parquet(f"{sf('sf0.001')}/crashes.parquet")
+    headers = {c: c.replace("_", " ").upper() for c in crashes.columns}
+    options = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    crashes.withColumnsRenamed(headers).write.options(**options).csv(f"{tmp_path}/export")
+    metrics = collision_study.run_study(spark, str(tmp_path), f"{tmp_path}/out", export=f"{tmp_path}/export")
+    assert {row["model"] for row in metrics.collect()} == {"decision tree", "logistic regression"}
+    counts = spark.read.parquet(f"{tmp_path}/out/borough_severity")
+    assert sorted(counts.collect()) == sorted(breakdowns.borough_severity(spark, sf("sf0.001")).collect())
+
+
+def test_current_incidents_are_scored_and_slots_tested(spark):
+    source = sf("sf0.001")
+    scores = modeling.score_current_incidents(spark, source)
+    assert scores.count() == amendments.current_clean_incidents(spark, source).count() > 0
+    assert scores.where("prediction <> cast(probability > 0.48 as int)").count() == 0
+    slots = modeling.feature_association(spark, source).collect()
+    assert [row["slot"] for row in slots] == list(range(len(slots)))
+    assert all(0 <= row["p_value"] <= 1 for row in slots)
+
+
 def test_a_changed_penalty_gives_a_new_model(spark, monkeypatch):
     source = sf("sf0.001")
     first = modeling.trained(spark, source, "logistic")
