@@ -180,27 +180,21 @@ def expanded_entries(entries: DataFrame, key: str, degree: int) -> DataFrame:
     ..., its position among all monomials including the constant is
     sum_k C(s_k + degree - k, degree - k), and its slot is that minus one.
     Only the products of non-zero inputs are generated, at most
-    C(m + degree, degree) - 1 rows for m non-zero inputs, from each row's
-    own array: every product is extended by the inputs up to its last one.
+    C(m + degree, degree) - 1 rows for m non-zero inputs. A constant input in
+    slot -1, which adds 0 to the position, fills up products of lower degree.
     """
-
-    def extended(product: Column | None, k: int):
-        def by(entry: Column, at: Column) -> Column:
-            place = _choose(entry["slot"].cast("bigint") + F.lit(degree - k), degree - k)
-            if product is None:
-                return F.struct(at.alias("at"), place.alias("place"), entry["value"].alias("value"))
-            value = product["value"] * entry["value"]
-            return F.struct(at.alias("at"), (product["place"] + place).alias("place"), value.alias("value"))
-
-        return by
-
-    rows = entries.select(key, "entries", F.transform("entries", extended(None, 0)).alias("__1"))
-    for k in range(1, degree):
-        longer = F.transform(f"__{k}", lambda p: F.transform(F.slice("entries", 1, p["at"] + 1), extended(p, k)))
-        rows = rows.withColumn(f"__{k + 1}", F.flatten(longer))
-    # A product of fewer than `degree` inputs has the constant for the others, whose places are 0.
-    products = rows.select(key, F.inline(F.concat(*[f"__{k}" for k in range(1, degree + 1)])))
-    return products.select(key, (F.col("place") - 1).alias("slot"), "value")
+    constant = F.array(F.struct(F.lit(-1).alias("slot"), F.lit(1.0).alias("value")))
+    products = entries.select(key, F.concat(constant, "entries").alias("entries"))
+    for t in range(degree):
+        products = products.select("*", F.posexplode("entries").alias(f"p{t}", f"e{t}"))
+        if t:
+            products = products.where(F.col(f"p{t}") >= F.col(f"p{t - 1}"))
+    position, value = F.lit(0).cast("bigint"), F.lit(1.0)
+    for t in range(degree):  # places in the arrays rise with t, and so do slots
+        position = position + _choose(F.col(f"e{t}.slot").cast("bigint") + F.lit(t + 1), t + 1)
+        value = value * F.col(f"e{t}.value")
+    # The last input is the constant only if all are.
+    return products.where(F.col(f"p{degree - 1}") > 0).select(key, (position - 1).alias("slot"), value.alias("value"))
 
 
 def entries_long(entries: DataFrame, key: str) -> DataFrame:
