@@ -16,13 +16,15 @@ def select_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> D
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 
-def filter_year(df: DataFrame, col: str, year: int) -> DataFrame:
-    """Keep rows whose date lies in ``year``; NULL dates drop out.
+def filter_year(df: DataFrame, col: str, year: int | None) -> DataFrame:
+    """Keep rows whose date lies in ``year`` (None: any year); NULL dates drop out.
 
     Expressed as a half-open range on the date, which Parquet can push down
     when the column is stored as a date.
     """
     c = F.col(col)
+    if year is None:
+        return df.where(c.isNotNull())
     return df.where((c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1))))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsight.functions import clock_hour, clock_minute, parse_date
@@ -131,3 +131,37 @@ def update_lateness(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("updates"))
         .orderBy("change_kind", "band")
     )
+
+
+def report_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Write and return the history of every report, from its export through each amendment to its retraction.
+
+    One row per state with the time it held, and in `changed` the columns that differ from the
+    state before. Repeated reports and updates collapse before the states of a report are ordered.
+    """
+    updates = read_table(spark, source, "crash_updates")
+    exported = read_table(spark, source, "crashes").select(
+        "collision_id",
+        F.lit(None).cast(updates.schema["update_id"].dataType).alias("update_id"),
+        F.lit("export").alias("change_kind"),
+        F.lit(None).cast(updates.schema["received_at"].dataType).alias("valid_from"),
+        *RECORD_COLUMNS,
+    )
+    updates = updates.withColumnRenamed("received_at", "valid_from").select(*exported.columns)
+    states = exported.distinct().union(updates.distinct())
+    history = Window.partitionBy("collision_id").orderBy(F.asc_nulls_first("valid_from"), "update_id")
+    states = states.withColumns(
+        {
+            "version": F.row_number().over(history),
+            "valid_to": F.lead("valid_from").over(history),
+            "before": F.lag(F.struct(*RECORD_COLUMNS)).over(history),
+        }
+    )
+    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), F.lit(name)) for name in RECORD_COLUMNS]
+    states = states.select(
+        "collision_id", "version", "update_id", "change_kind", "valid_from", "valid_to",
+        (F.col("valid_to").isNull() & ~F.col("change_kind").isin(*DELETE_KINDS)).alias("is_current"),
+        F.when(F.col("version") == 1, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing))).alias("changed"),
+        *RECORD_COLUMNS,
+    )
+    return write_and_read(states, output_dir(spark, source, "report_versions"))

@@ -9,14 +9,17 @@ that the breakdown needs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadsight.functions import recode_patterns
 from roadsight.functions.grading import NO_INJURY, SERIOUS
-from roadsight.operators.cleaning import exclude_value, one_per_key
+from roadsight.operators.cleaning import exclude_value
+from roadsight.operators.lookup import lookup_exact
 from roadsight.operators.profiling import contingency, count_order, null_counts, top_counts, top_per_group, value_counts
 from roadsight.plans import study
-from roadsight.sources.readers import read_table
 from roadsight.sources.sinks import output_dir, write_and_read, write_table
 
 
@@ -144,14 +147,24 @@ def time_vehicle_severity(spark: SparkSession, source: str, config: study.StudyC
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def _iso_weekday(date: str) -> Column:
+    return (F.weekday(date) + F.lit(1)).cast("int")
+
+
 def weekday_severity(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
     """Clean rows by day of the week and severity, with the ISO day number (1 is Monday)."""
-    iso_day = ((F.dayofweek("crash_date") + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+    iso_day = _iso_weekday("crash_date")
     names = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), iso_day)
     rows = _clean(spark, source, config, ["crash_date", "severity_level"]).select(iso_day.alias("weekday_number"), names.alias("weekday"), "severity_level")
     return contingency(rows, ["weekday_number", "weekday", "severity_level"]).orderBy("weekday_number", "severity_level")
 
 
+def weekday_hour_severity(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
+    """Clean rows by ISO day of the week, clock hour and severity: weekday rush hours against weekend nights."""
+    rows = _clean(spark, source, config, ["crash_date", "crash_hour", "severity_level"])
+    return contingency(rows.withColumn("weekday", _iso_weekday("crash_date")), ["weekday", "crash_hour", "severity_level"])
+
+
 def top_severity_groups(spark: SparkSession, source: str, n: int = 20, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
     """The ``n`` largest borough / time-of-day / severity groups, ranked 1..n."""
     keys = ["borough", "time_of_day", "severity_level"]
@@ -216,9 +229,8 @@ def top_factor_groups_per_borough(spark: SparkSession, source: str, n: int = 3,
 
 def _with_report_columns(spark: SparkSession, source: str, config: study.StudyConfig, clean: list[str], raw: list[str]) -> DataFrame:
     """Columns of the clean table with further columns of the same reports."""
-    others = read_table(spark, source, "crashes").select("collision_id", *raw)
-    others = one_per_key(others, "collision_id", exact_copies=True)
-    return _clean(spark, source, config, clean).join(others, "collision_id")
+    config = replace(config, columns=config.columns | {name: name for name in raw})
+    return _clean(spark, source, config, [*clean, *raw])
 
 
 def street_hotspots(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
@@ -290,3 +302,37 @@ def geo_cells(spark: SparkSession, source: str, config: study.StudyConfig = stud
 
     cells = rows.groupBy("position", cell("latitude").alias("cell_latitude"), cell("longitude").alias("cell_longitude"))
     return cells.agg(F.count(F.lit(1)).alias("collisions"))
+
+
+def second_factor_severity(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
+    """Clean reports by the factor groups of the first and the second vehicle and severity.
+
+    A second factor that is missing or in no group counts as NULL, a group of its own.
+    """
+    second = "contributing_factor_vehicle_2"
+    rows = _with_report_columns(spark, source, config, ["contributing_factor_binned", "severity_level"], [second])
+    groups = study.load_inputs(spark, source).factor_groups
+    rows = lookup_exact(rows, groups, second, "factor", "factor_group", "second_factor_group")
+    rows = rows.withColumnRenamed("contributing_factor_binned", "first_factor_group")
+    return contingency(rows, ["first_factor_group", "second_factor_group", "severity_level"])
+
+
+def vehicle_pair_severity(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
+    """Which vehicle groups meet in clean reports, and how severely, over all three recorded vehicles.
+
+    A pair has no order, and a report counts once for each different pair of groups it has.
+    """
+    others = ["vehicle_type_code_2", "vehicle_type_code_3"]
+    rows = _with_report_columns(spark, source, config, ["vehicle_type", "severity_level"], others)
+    rules = [(pattern, group) for _, pattern, group in study.vehicle_rule_list(study.load_inputs(spark, source).vehicle_rules)]
+    groups = {name: F.when(F.col(name).isNotNull(), recode_patterns(name, rules, config.vehicle_default)) for name in others}
+    rows = rows.withColumns(groups)
+    pairs = [
+        F.when(
+            F.col(one).isNotNull() & F.col(other).isNotNull(),
+            F.struct(F.least(one, other).alias("vehicle_a"), F.greatest(one, other).alias("vehicle_b")),
+        )
+        for one, other in (("vehicle_type", others[0]), ("vehicle_type", others[1]), (others[0], others[1]))
+    ]
+    met = rows.select("severity_level", F.inline(F.array_distinct(F.array_compact(F.array(*pairs)))))
+    return met.groupBy("vehicle_a", "vehicle_b", "severity_level").agg(F.count(F.lit(1)).alias("collisions"))

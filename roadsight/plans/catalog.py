@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from roadsight.plans import amendments, approximate, audits, breakdowns, collision_study, loading, modeling, yearly
+from roadsight.plans import amendments, approximate, audits, boroughs, breakdowns, collision_study, loading, modeling, yearly
 from roadsight.streaming import clean_stream, current_stream, severity_stream, update_stream
 
 JOBS = {
@@ -34,6 +34,10 @@ JOBS = {
     "street_hotspots": breakdowns.street_hotspots,
     "road_user_casualties": breakdowns.road_user_casualties,
     "geo_cells": breakdowns.geo_cells,
+    "recovered_boroughs": boroughs.recovered_boroughs,
+    "vehicle_pair_severity": breakdowns.vehicle_pair_severity,
+    "second_factor_severity": breakdowns.second_factor_severity,
+    "weekday_hour_severity": breakdowns.weekday_hour_severity,
     "casualties_by_borough_month": breakdowns.casualties_by_borough_month,
     "injury_share_by_borough": breakdowns.injury_share_by_borough,
     "vehicle_injury_rates": breakdowns.vehicle_injury_rates,
@@ -64,6 +68,7 @@ JOBS = {
     "logistic_evaluation": modeling.logistic_evaluation,
     "logistic_predictions": modeling.logistic_predictions,
     "logistic_coefficients": modeling.logistic_coefficients,
+    "next_year_evaluation": modeling.next_year_evaluation,
     "score_current_incidents": modeling.score_current_incidents,
     "current_crashes": amendments.current_crashes,
     "current_clean_incidents": amendments.current_clean_incidents,
@@ -71,9 +76,11 @@ JOBS = {
     "severity_changes": amendments.severity_changes,
     "update_history": amendments.update_history,
     "update_lateness": amendments.update_lateness,
+    "report_versions": amendments.report_versions,
     "clean_incidents_all_years": yearly.clean_incidents_all_years,
     "yearly_borough_severity": yearly.yearly_borough_severity,
     "monthly_severity_trend": yearly.monthly_severity_trend,
+    "daily_borough_anomalies": yearly.daily_borough_anomalies,
     "approx_distinct_profile": approximate.approx_distinct_profile,
     "approx_clock_quartiles": approximate.approx_clock_quartiles,
     "approx_top_vehicle_texts": approximate.approx_top_vehicle_texts,

@@ -15,8 +15,8 @@ WITH d AS (
     FROM d LEFT JOIN factor_groups AS g ON g.factor = d.factor
     WHERE d.crash_date IS NOT NULL
 )
-SELECT collision_id, CAST(year(crash_date) AS INTEGER) AS year, crash_date, borough, injured, killed,
-    contributing_factor_binned, vehicle_type, CAST(month(crash_date) AS INTEGER) AS month, crash_hour,
+SELECT collision_id, CAST(year(crash_date) AS INTEGER) AS year, crash_date, crash_time, borough,
+    injured, killed, factor, vehicle, contributing_factor_binned, vehicle_type, CAST(month(crash_date) AS INTEGER) AS month, crash_hour,
     CASE WHEN crash_hour BETWEEN 6 AND 11 THEN 'morning' WHEN crash_hour BETWEEN 12 AND 17 THEN 'afternoon'
          WHEN crash_hour BETWEEN 18 AND 23 THEN 'evening' ELSE 'midnight' END AS time_of_day,
     crash_hour + CAST(split_part(crash_time, ':', 2) AS INTEGER) / 60.0 AS time_continuous,

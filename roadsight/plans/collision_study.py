@@ -43,15 +43,17 @@ def run_study(
     out: str,
     config: study.StudyConfig = study.DEFAULT,
     export: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Run the study over the tables in ``source`` and write every result table under ``out``.
 
     ``export`` is the path of a raw CSV export, whose reports then replace the
-    ``crashes`` table; ``source`` needs to hold only the two rule tables.
+    ``crashes`` table; ``source`` needs to hold only the two rule tables. Set
+    ``multi_line`` if its quoted texts may hold line breaks.
     Returns the metrics table: one row per model with confusion counts,
     accuracy, precision, recall and F1 on the shared held-out rows.
     """
-    inputs = study.load_inputs(spark, source, read_report_export(spark, export) if export else None)
+    inputs = study.load_inputs(spark, source, read_report_export(spark, export, multi_line) if export else None)
     scoped = modeling.materialized(study.scoped(inputs, config))
     write_table(column_profile(scoped, study.SCOPED_COLUMNS[1:]), f"{out}/profile_scoped")
     for name, keys in SCOPED_COUNTS.items():

@@ -170,8 +170,11 @@ def grouped_rows(rows: DataFrame) -> DataFrame:
 def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
     """Fit (or reload) the ``kind`` pipeline on the training part of a materialised weighted table."""
     parts = split_parts(weighted)
-    train = parts.where(F.col("part") == "train")
-    test = parts.where(F.col("part") == "test")
+    return fitted(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test"), kind, model_root)
+
+
+def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str) -> Trained:
+    """Fit (or reload) the ``kind`` pipeline on materialised training rows; test rows are only passed on."""
     path = f"{model_root}/{kind}-{_signature(train)}"
     try:
         return Trained(PipelineModel.load(path), path, train, test)
@@ -270,6 +273,19 @@ def logistic_evaluation(spark: SparkSession, source: str) -> DataFrame:
     return evaluation(logistic_scores(t, t.test))
 
 
+def next_year_evaluation(spark: SparkSession, source: str, train_year: int = 2021, test_year: int = 2022) -> DataFrame:
+    """Whether the injury models hold up over time: both fitted on one year's clean reports, scored on another's."""
+    inputs = study.load_inputs(spark, source)
+    train, test = (study.clean(inputs, study.StudyConfig(year=year)) for year in (train_year, test_year))
+    train, test = materialized(study.weighted(train)), materialized(study.labelled(test))
+    sizes = {"train_rows": F.lit(train.count()), "test_rows": F.lit(test.count())}
+    results = []
+    for kind, name, scores in (("tree", "decision tree", tree_scores), ("logistic", "logistic regression", logistic_scores)):
+        t = fitted(train, test, kind, output_dir(spark, source, "models", str(train_year)))
+        results.append(evaluation(scores(t, t.test)).withColumns({"model": F.lit(name), **sizes}))
+    return results[0].union(results[1]).select("model", *sizes, *METRIC_COLUMNS)
+
+
 def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """Coefficient of every expanded slot (slot 0 upward) and the intercept (slot -1)."""
     t = trained(spark, source, "logistic")

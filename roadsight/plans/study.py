@@ -12,7 +12,7 @@ except the ten vehicle rules, which become one CASE expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +38,13 @@ from roadsight.sources.readers import read_table
 
 @dataclass(frozen=True)
 class StudyConfig:
-    """Names, year and thresholds of the study; defaults are the collision study's."""
+    """Names, year and thresholds of the study; defaults are the collision study's.
 
-    year: int = 2022
+    Without a ``year`` the study takes every report with a valid date. Raw columns added to
+    ``columns`` are carried along, for breakdowns that need more of a report.
+    """
+
+    year: int | None = 2022
     borough_fill: str = "other"
     excluded_borough: str = "other"
     date_format: str = "M/d/yyyy"
@@ -117,7 +121,7 @@ def dated(crashes: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     return study_columns(crashes, config).withColumn("crash_date", parse_date("crash_date", config.date_format))
 
 
-def scoped(inputs: StudyInputs, config: StudyConfig = DEFAULT, year: int | None = None) -> DataFrame:
+def scoped(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
     """One row per collision_id whose valid date lies in the study year.
 
     The year filter runs before the de-duplication shuffle (copies are
@@ -125,13 +129,7 @@ def scoped(inputs: StudyInputs, config: StudyConfig = DEFAULT, year: int | None
     rows are shuffled.
     """
     rows = dated(inputs.crashes, config)
-    rows = filter_year(rows, "crash_date", config.year if year is None else year)
-    return one_per_key(rows, "collision_id", exact_copies=True)
-
-
-def all_dated(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
-    """One row per collision_id with a valid date, whatever its year."""
-    rows = dated(inputs.crashes, config).where(F.col("crash_date").isNotNull())
+    rows = filter_year(rows, "crash_date", config.year)
     return one_per_key(rows, "collision_id", exact_copies=True)
 
 
@@ -199,7 +197,8 @@ def clean_copies(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFram
     sketches, which makes the de-duplication shuffle unnecessary.
     """
     rows = filter_year(dated(inputs.crashes, config), "crash_date", config.year)
-    return completed(with_bins(rows, inputs, config), config).select(*CLEAN_COLUMNS)
+    carried = [name for name in config.columns.values() if name not in SCOPED_COLUMNS]
+    return completed(with_bins(rows, inputs, config), config).select(*CLEAN_COLUMNS, *carried)
 
 
 def clean_values(inputs: StudyInputs, columns: Sequence[str], config: StudyConfig = DEFAULT) -> DataFrame:
@@ -212,27 +211,15 @@ def clean_values(inputs: StudyInputs, columns: Sequence[str], config: StudyConfi
     return one_per_key(clean_copies(inputs, config).select(*names), "collision_id", exact_copies=True)
 
 
-ALL_YEARS_COLUMNS = [
-    "collision_id",
-    "year",
-    "crash_date",
-    "borough",
-    "injured",
-    "killed",
-    "contributing_factor_binned",
-    "vehicle_type",
-    "month",
-    "crash_hour",
-    "time_of_day",
-    "time_continuous",
-    "severity_level",
-]
+def every_year(config: StudyConfig = DEFAULT) -> StudyConfig:
+    """The same study over every report with a valid date."""
+    return replace(config, year=None)
 
 
 def clean_all_years(inputs: StudyInputs, config: StudyConfig = DEFAULT) -> DataFrame:
     """The clean table over every report with a valid date, whatever its year, plus ``year``."""
-    rows = completed(with_bins(all_dated(inputs, config), inputs, config), config)
-    return rows.withColumn("year", date_part("crash_date", "year")).select(*ALL_YEARS_COLUMNS)
+    rows = clean(inputs, every_year(config)).withColumn("year", date_part("crash_date", "year"))
+    return rows.select("collision_id", "year", *CLEAN_COLUMNS[1:])
 
 
 def labelled(clean_rows: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:

@@ -137,3 +137,17 @@ def test_a_changed_penalty_gives_a_new_model(spark, monkeypatch):
     assert totals["tp"] + totals["fp"] + totals["fn"] + totals["tn"] == scores.count()
     assert scores.where(F.col("probability") >= 0.6).count() <= scores.where(F.col("probability") >= 0.48).count()
     assert scores.agg(F.min("probability")).first()[0] == pytest.approx(0.5, abs=0.5)
+
+
+def test_models_of_one_year_are_scored_on_the_whole_next_year(spark):
+    source = sf("sf0.001")
+    tree, logistic = modeling.next_year_evaluation(spark, source).orderBy("model").collect()
+    sizes = [
+        breakdowns.severity_counts(spark, source, study.StudyConfig(year=year)).agg(F.sum("count")).first()[0]
+        for year in (2021, 2022)
+    ]
+    for row in (tree, logistic):
+        assert [row["train_rows"], row["test_rows"]] == sizes
+        assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["test_rows"]
+    assert tree["tp"] + tree["fn"] == logistic["tp"] + logistic["fn"]
+    assert (tree["model"], logistic["model"]) == ("decision tree", "logistic regression")
