@@ -21,12 +21,13 @@ def marked_text(text: Column) -> Column:
     """Lower-case text in which every value has a typed mark before it.
 
     A name is a capitalised word after a lower-case one; `3.5`, `1,000` and `12:30` are one number each.
+    The patterns test the rare character first and look back only there.
     """
     text = F.regexp_replace(F.coalesce(text, F.lit("")), "[\u0001-\u0003]", " ")
-    text = F.lower(F.regexp_replace(text, r"(?<=\p{Ll},? )(?=\p{Lu}\p{Ll})", NAME))
-    text = F.regexp_replace(text, r"(?<=\d)[.,:](?=\d)", "")
-    text = F.regexp_replace(text, rf"(?<!\d)(\d+) ?({UNITS})(?![\p{{L}}\d])", f" {QUANTITY}$1$2 ")
-    return F.regexp_replace(text, rf"(?<![\d{QUANTITY}])(?=\d)", f" {NUMBER}")
+    text = F.lower(F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=\p{Ll},? )", NAME))
+    text = F.regexp_replace(text, r"[.,:](?<=\d.)(?=\d)", "")
+    text = F.regexp_replace(text, rf"(?=\d)(?<!\d)(\d+) ?({UNITS})(?![\p{{L}}\d])", f" {QUANTITY}$1$2 ")
+    return F.regexp_replace(text, rf"(?=\d)(?<![\d{QUANTITY}])", f" {NUMBER}")
 
 
 def words_of(text: Column) -> Column:
