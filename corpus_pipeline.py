@@ -22,7 +22,7 @@ from roadsight.llm.toxicity import fit_toxicity, toxicity_of
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or without a letter."""
     found = language_of(F.col("text"), fit_prototypes(docs))
-    return docs.where(found["language"] != UNKNOWN)
+    return docs.where(~found["language"].eqNullSafe(UNKNOWN))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def fit_prototypes(documents: DataFrame, text: str = "text", language: str = "la
 def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     """A struct of `language` and `score` (cosine, 0 to 1) for each whole text.
 
-    Null texts, texts without a letter, and all texts when there is no prototype get `und` and 0;
+    Null texts and texts without a letter get `und` and 0, others null and 0 when there is no prototype;
     of equally near languages the first in alphabetical order wins.
     """
     names = list(prototypes)
@@ -109,10 +109,10 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         for texts in columns:
             found, scores = [], []
             for body in texts.to_pylist():
-                vector = text_vector(body) if body and names else None
-                cosines = matrix @ vector if vector is not None else None
+                vector = text_vector(body) if body else None
+                cosines = matrix @ vector if vector is not None and names else None
                 best = int(cosines.argmax()) if cosines is not None else None
-                found.append(UNKNOWN if best is None else names[best])
+                found.append(UNKNOWN if vector is None else None if best is None else names[best])
                 scores.append(0.0 if best is None else min(1.0, max(0.0, float(cosines[best]))))
             yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadsight.llm.words import fold, labelled_sample, mixed, utf8, word_hashes, words_of
 
 BITS = 20
+START = -3.0  # the weight of every text before any example: few texts are toxic
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ def fit_weights(
     z, squares = np.zeros(size + 1), np.zeros(size + 1)
     penalty = np.full(size + 1, l1)
     penalty[size] = 0  # the weight that every text gets
+    z[size] = -START * (1 / rate + l2)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         pull = np.sign(z[at]) * np.maximum(np.abs(z[at]) - penalty[at], 0)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadsight.llm import (
     decontamination,
     fingerprints,
@@ -238,3 +239,11 @@ def test_scores_against_counts(spark):
         assert (row["n_tokens"], row["n_known"]) == (len(counts), sum(n > 0 for n in counts))
         assert row["base_score"] == pytest.approx(sum(np.log10((n + 0.1) / (len(learned) + 0.1 * (kinds + 1))) for n in counts))
         assert row["score"] < 0
+
+
+def test_documents_stay_when_there_is_nothing_to_learn_from(spark, tmp_path):
+    docs = table(spark, [(i, prose(i, 30), None) for i in range(5)] + [(9, "12 !", None)])
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert {row["doc_id"] for row in kept.collect()} == set(range(5))
+    assert corpus_pipeline.not_toxic(spark, docs, str(tmp_path)).count() == 6
