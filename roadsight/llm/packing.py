@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-WAITING = 128  # pieces among which a sequence chooses
+WAITING = 128  # pieces among which a sequence chooses, more if these don't fill it
 CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 256
 #: White space around a single blank: only there does a blank not begin a new token.
@@ -107,7 +107,9 @@ class Packer:
                 continue
             self._pieces.append((key, start, piece, total))
             self._needs = np.vstack([self._needs, [length, 1, length - min(length, max(0, free - start))]])
-        while len(self._pieces) > WAITING:
+        while len(self._pieces) > WAITING and (
+            self._needs[:, 0].sum() >= self._limits[0] or len(self._pieces) >= self._limits[1]
+        ):
             self._fill()
 
     def finish(self) -> None:

@@ -247,3 +247,13 @@ def test_documents_stay_when_there_is_nothing_to_learn_from(spark, tmp_path):
     kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
     assert {row["doc_id"] for row in kept.collect()} == set(range(5))
     assert corpus_pipeline.not_toxic(spark, docs, str(tmp_path)).count() == 6
+
+
+def test_short_texts_fill_whole_sequences():
+    packer = packing.Packer(packing.Limits(), 0)
+    for key in range(2000):
+        packer.add(key, bytes(4 * 10), 0)
+    lengths = {}
+    for _, _, ids, _, sequence, _ in packer.packed:
+        lengths[sequence] = lengths.get(sequence, 0) + len(ids) // 4
+    assert len(lengths) >= 8 and set(lengths.values()) == {2048}
