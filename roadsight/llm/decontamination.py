@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 WINDOW = 6
 #: Typed marks that stand before a value: a name, a number, a number with a unit.
 NAME, NUMBER, QUANTITY = "\u0001", "\u0002", "\u0003"
-UNITS = "km|cm|mm|m|miles?|inch(?:es)?|feet|kg|mg|g|pounds?|tons?|l|ml|liters?|litres?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?"
+UNITS = "|".join([
+    "(?:kilo|centi|milli|micro|nano)?met(?:er|re)s?|[kcmn]?m|miles?|mi|yards?|yd|inch(?:es)?|foot|feet|ft|acres?|hectares?|ha",
+    "(?:kilo|milli|micro)?gram(?:me)?s?|[km]?g|kilos?|pounds?|lbs?|ounces?|oz|tons?|tonnes?|(?:centi|milli)?lit(?:er|re)s?|[cm]?l|gallons?|pints?|cups?",
+    "hours?|hrs?|h|minutes?|mins?|(?:milli)?seconds?|secs?|ms|s|days?|weeks?|months?|years?|decades?|kmh|kph|mph",
+    "dollars?|euros?|pounds?|cents?|usd|eur|percent|degrees?|(?:kilo|mega)?watts?|k?w|kwh|volts?|v|amperes?|amps?|(?:kilo|mega)?hertz|[kmg]?hz",
+    "(?:kilo)?joules?|k?j|(?:kilo)?calories?|k?cal|newtons?|pascals?|(?:kilo|mega|giga|tera)?bytes?|[kmgt]b",
+])
+#: By how many words, added or missing, parts of a question may lie apart.
+SHIFTS = (1, -1, 2, -2, 3, -3, 4, -4)
 
 
 def marked_text(text: Column) -> Column:
     """Lower-case text in which every value has a typed mark before it.
 
-    A name is a capitalised word after a lower-case one; `3.5`, `1,000` and `12:30` are one number each.
+    A name is a run of capitalised words after a lower-case one; it becomes one word. `3.5`, `1,000` and `12:30` are one number each.
     The patterns test the rare character first and look back only there.
     """
     text = F.regexp_replace(F.coalesce(text, F.lit("")), "[\u0001-\u0003]", " ")
-    text = F.lower(F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=\p{Ll},? )", NAME))
+    text = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=\p{Ll},? )", NAME)
+    text = F.lower(F.regexp_replace(text, rf" {NAME}(?<={NAME}[\p{{L}}\p{{M}}]{{1,40}} {NAME})", ""))
     text = F.regexp_replace(text, r"[.,:](?<=\d.)(?=\d)", "")
     text = F.regexp_replace(text, rf"(?=\d)(?<!\d)(\d+) ?({UNITS})(?![\p{{L}}\d])", f" {QUANTITY}$1$2 ")
     return F.regexp_replace(text, rf"(?=\d)(?<![\d{QUANTITY}])", f" {NUMBER}")
@@ -56,9 +65,10 @@ def leaked_questions(
     """The questions that stand in each document.
 
     Returns a row per document and question found: both keys, `place` (the word of the
-    document where the question begins, from 0), `matched` (share of the question's template
-    words that agree there, at least `share`) and `reworded` (some value was changed). Of
-    several places the best and then the first counts. Documents are cut into adjoining
+    document where the question begins, from 0; a value is one word), `matched` (share of the
+    question's template words that agree there, at least `share`) and `reworded` (some value was changed). Of
+    several places the best and then the first counts. After a word that was added or left out,
+    words also agree a few places further on or back, if a neighbour does so too. Documents are cut into adjoining
     windows and questions into overlapping ones, so that every run of 11 equal words is found;
     shorter questions, and null or empty texts, are never reported.
     """
@@ -84,12 +94,22 @@ def leaked_questions(
 
     compared = read.join(met, "document").select("document", words_of(marked_text(F.col("body"))).alias("words"), "met")
     compared = compared.select("document", "words", F.explode("met").alias("m")).select("document", "words", "m.*")
-    pairs = F.transform(
-        "asked", lambda word, at: F.struct(word.alias("asked"), F.when(at + F.col("place") >= 0, F.get("words", at + F.col("place"))).alias("found"))
+    compared = compared.withColumn("read", F.transform("words", _template_word)).withColumn("sought", F.transform("asked", _template_word))
+
+    def agrees(at: Column, shift: int) -> Column:
+        return F.get("sought", at) == F.get("read", at + F.col("place") + shift)
+
+    def shift_of(at: Column) -> Column:
+        beside = [F.when(agrees(at, by) & (agrees(at - 1, by) | agrees(at + 1, by)), by) for by in (0, *SHIFTS)]
+        return F.coalesce(*beside, F.when(agrees(at, 0), 0))
+
+    shifts = F.transform("asked", lambda _, at: F.struct(at.alias("at"), (at + F.col("place") + shift_of(at)).alias("to")))
+    compared = compared.withColumn("shifts", F.filter(shifts, lambda one: one["to"].isNotNull()))
+    pairs = F.transform("shifts", lambda one: F.struct(F.get("asked", one["at"]).alias("asked"), F.get("words", one["to"]).alias("found")))
+    begin = F.get("shifts", F.lit(0))
+    compared = compared.select(
+        "document", "question", (begin["to"] - begin["at"]).alias("place"), F.size("asked").alias("size"), pairs.alias("pairs")
     )
-    compared = compared.select("document", "question", "place", F.size("asked").alias("size"), pairs.alias("pairs"))
-    agreeing = F.filter("pairs", lambda pair: _template_word(pair["asked"]) == _template_word(pair["found"]))
-    compared = compared.select("document", "question", "place", "size", agreeing.alias("pairs"))
     compared = compared.withColumn("values", F.array_distinct(F.filter("pairs", lambda pair: pair["asked"] < "\u0004")))
     one_to_one = (F.size("values") == F.size(F.array_distinct("values.asked"))) & (
         F.size("values") == F.size(F.array_distinct("values.found"))

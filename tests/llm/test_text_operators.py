@@ -257,3 +257,17 @@ def test_short_texts_fill_whole_sequences():
     for _, _, ids, _, sequence, _ in packer.packed:
         lengths[sequence] = lengths.get(sequence, 0) + len(ids) // 4
     assert len(lengths) >= 8 and set(lengths.values()) == {2048}
+
+
+def test_questions_with_longer_values_and_added_words_are_found(spark):
+    question = "A train leaves the old station at 9:30 and then travels 120 km to reach Boston before the 3 friends of Maria arrive there"
+    changed = [
+        question.replace("Boston", "New York"),
+        question.replace("120 km", "95 kilometers"),
+        question.replace("then travels", "then slowly travels"),
+        question.replace("to reach", "reach"),
+    ]
+    rows = [(i, f"{prose(i, 30 + i)}. {text}. {prose(i + 9, 50)}", "en") for i, text in enumerate(changed)]
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = {row["doc_id"]: row["place"] for row in decontamination.leaked_questions(table(spark, rows), items).collect()}
+    assert found == {i: 30 + i for i in range(4)}
