@@ -1,7 +1,7 @@
 """I-Match fingerprints: hashes of a document's moderately rare terms.
 
 Terms whose document frequency lies within a band make the lexicon. A fingerprint takes the
-distinct terms of a text that are in the lexicon, in sorted order, and hashes those that
+distinct terms of a text, those in the lexicon first, in sorted order, and hashes those that
 fall into each of several random subsets of it. An edit changes only the hashes of the
 subsets it touches, so that the share of equal hashes tells how alike two texts are.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from roadsight.llm.words import mixed, word_hashes, words_of
 
 SUBSETS = 24
-RAREST, MOST_FREQUENT = 1 / 2000, 1 / 10  # shares of all documents
+RAREST, MOST_FREQUENT = 1 / 2000, 1 / 10  # shares of all distinct texts
 
 
 def _terms(text: str) -> np.ndarray:
@@ -28,31 +28,37 @@ def _terms(text: str) -> np.ndarray:
 
 
 def term_lexicon(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """Sorted hashes of all terms that stand in enough and not too many of all documents.
+    """Sorted hashes of all terms that stand in enough and not too many of all distinct texts.
 
-    The documents' mean number of distinct terms times 2000 bounds its size, however many
+    Each of n copies of a text counts as 1/n. The documents' mean number of distinct terms times 2000 bounds its size, however many
     documents there are. Terms are first counted within tasks.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
+        shares: list[float] = []
 
         def counted() -> pa.RecordBatch:
-            terms, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            terms, place = np.unique(np.concatenate(waiting), return_inverse=True)
+            counts = np.bincount(place, np.repeat(shares, [len(one) for one in waiting]), len(terms))
             waiting.clear()
+            shares.clear()
             return pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(counts)], names=["term", "documents"])
 
         for batch in batches:
-            for body in batch.column(0).to_pylist():
+            for body, share in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 waiting.append(_terms(body))
+                shares.append(share)
                 if len(waiting) >= 16_384:
                     yield counted()
         if waiting:
             yield counted()
 
-    filled = documents.where(F.col(text).isNotNull()).select(text)
-    total = filled.count()
-    counts = filled.mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("n"))
+    filled = documents.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
+    copies = filled.groupBy("copy").agg(F.count("*").alias("copies"))
+    total = copies.count()
+    filled = filled.join(copies.where("copies > 1"), "copy", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    counts = filled.mapInArrow(count, "term long, documents double").groupBy("term").agg(F.round(F.sum("documents"), 4).alias("n"))
     kept = counts.where((F.col("n") >= max(2.0, total * RAREST)) & (F.col("n") <= max(2.0, total * MOST_FREQUENT)))
     return np.sort(kept.select("term").toArrow()["term"].to_numpy().astype(np.uint64))
 
@@ -61,13 +67,15 @@ def fingerprint(text: str, lexicon: np.ndarray) -> str:
     """The fingerprint of a text: a level, then a hash or `----` for each subset of two densities.
 
     A longer text has a higher level, at which subsets hold a smaller part of the lexicon, so
-    that each holds about one of its terms. A text without any term of the lexicon uses all its words.
+    that each holds about one of its terms. Half of a text's distinct terms are used, those of the
+    lexicon before others and else by their hash, so that an edit changes the choice only by its own share.
     """
     terms = _terms(text)
     if len(lexicon) and len(terms):
         places = np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)
-        known = terms[lexicon[places] == terms]
-        terms = known if len(known) else terms
+        other = (lexicon[places] != terms).astype(np.uint64)
+        order = np.argsort(mixed(terms) >> np.uint64(1) | other << np.uint64(63))
+        terms = np.sort(terms[order[: (len(terms) + 1) // 2]])
     level = max(0, round(np.log2(max(1, len(terms)) / SUBSETS)))
     parts = [f"{level:02d}"]
     for density in (level, level + 1):

@@ -271,3 +271,9 @@ def test_questions_with_longer_values_and_added_words_are_found(spark):
     items = spark.createDataFrame([(7, question)], "item_id long, text string")
     found = {row["doc_id"]: row["place"] for row in decontamination.leaked_questions(table(spark, rows), items).collect()}
     assert found == {i: 30 + i for i in range(4)}
+
+
+def test_fingerprints_of_a_text_with_many_copies(spark):
+    rows = [(2 * i + 1, prose(99, 300), "xx") for i in range(40)] + [(2 * i, prose(i, 300), "xx") for i in range(80)]
+    found = {row["doc_id"]: row["near_edited"] for row in fingerprints.edit_fingerprints(table(spark, rows)).collect()}
+    assert np.mean([found[2 * i + 1] for i in range(40)]) > 0.1
