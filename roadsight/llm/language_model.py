@@ -1,13 +1,13 @@
 """Log-probabilities of whole texts under a neural word model.
 
-A log-bilinear model predicts each token from the two before it, among the most frequent
-words, the end of the text and one symbol for all rarer words. A rarer word then has its
-smoothed share of the rarer words' count, and all words never seen share one place among
-them, so that the probabilities of all tokens add up to 1.
-
-The neural model is fitted on a bounded sample of the training documents; the counts of
-words cover every document. The most frequent words travel to every task as a table of
-bounded size, all others meet their counts in a join.
+A log-bilinear model predicts each token from the two before it. Its symbols are the words
+seen often enough to learn from, the end of the text, and classes of all rarer words by their
+last three bytes. A rarer word then has its smoothed share of its class's count, and all words
+never seen share one place in each class, so that the probabilities of all tokens add up to 1.
+
+Every training document teaches the model: each task learns from the texts it reads, and the
+tasks' vectors are averaged after each of a few rounds. The most frequent words travel to every
+task as tables of bounded size, all others meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadsight.llm.neural import LogBilinear, train
+from roadsight.llm.neural import LogBilinear, untrained
 from roadsight.llm.scratch import keep
 from roadsight.llm.words import fold, mixed, utf8
 
-CORE_WORDS = 510
-RARE, END = 0, 1  # symbols of the word model; END also stands before the first word
+OWN_SYMBOLS = 1 << 17  # at most so many words have a symbol of their own,
+LEAST_COUNT = 5  # and only those that stand so often in the training documents
+CLASS_BITS = 10
+ROUNDS = 3
+STEPS_AT_ONCE = 1 << 18
+BLOCKS = 256  # parts in which vectors are averaged
 TABLE_BITS = 21
 END_HASH = 1  # the hash under which ends of texts are counted
 
@@ -40,35 +45,113 @@ def tokens_of(text: bytes) -> list[bytes]:
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    """A 64-bit hash of each word, of which the first bits are the word's class."""
+    own = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    ends = np.fromiter(map(crc32, [word[-3:] for word in words]), np.uint64, len(words))
+    return (own >> np.uint64(CLASS_BITS) | ends << np.uint64(64 - CLASS_BITS)).view(np.int64)
 
 
-@dataclass
-class NeuralModel:
-    """The word model and the symbols of the frequent words."""
+def classes_of(hashes: np.ndarray) -> np.ndarray:
+    """The class of each word by its hash."""
+    return (hashes.view(np.uint64) >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
 
-    symbols: dict[bytes, int]
-    words: LogBilinear
 
+class Vocabulary:
+    """The symbols of the word model, in descending order of their counts."""
 
-def word_steps(tokens: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """For each symbol of a text and its end, the two symbols before it, the nearest first."""
-    row = np.array([END, END, *tokens, END], np.int32)
-    return np.stack([row[1:-1], row[:-2]], axis=1), row[2:]
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, class_counts: np.ndarray):
+        counts = np.concatenate([class_counts, counts])
+        order = np.argsort(-counts, kind="stable")
+        self.counts, symbols = counts[order], np.argsort(order)
+        self._classes, own = symbols[: len(class_counts)], symbols[len(class_counts) :]
+        self.end = int(own[hashes == END_HASH][0])
+        by_hash = np.argsort(hashes)
+        self._hashes = np.append(hashes[by_hash], np.iinfo(np.int64).max)
+        self._own = np.append(own[by_hash], 0)
 
+    def symbols(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of each token by its hash, and whether it is the token's own."""
+        at = np.searchsorted(self._hashes[:-1], hashes)
+        known = self._hashes[at] == hashes
+        return np.where(known, self._own[at], self._classes[classes_of(hashes)]), known
 
-def fit_neural_model(documents: DataFrame, text: str = "text", rows: int = 4000) -> NeuralModel:
-    """Train on about `rows` of the given documents, chosen by a hash of their text."""
-    filled = documents.select(text).where(F.length(text) > 0)
-    share = min(1.0, rows / max(1, filled.count()))
-    chosen = filled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < round(share * 1_000_000)).toArrow()
-    texts = [tokens_of(body) for body in utf8(chosen[text].combine_chunks())]
-    counts = Counter(word for words in texts for word in words)
-    frequent = sorted(counts, key=lambda word: (-counts[word], word))[:CORE_WORDS]
-    symbols = {word: at + 2 for at, word in enumerate(frequent)}
-    steps = [word_steps([symbols.get(word, RARE) for word in words]) for words in texts or [[]]]
-    contexts, nexts = (np.concatenate(part) for part in zip(*steps, strict=True))
-    return NeuralModel(symbols, train(contexts, nexts, CORE_WORDS + 2, epochs=2))
+    def contexts(self, symbols: np.ndarray) -> np.ndarray:
+        """The two symbols before each, the nearest first, in texts one after another, each with its end."""
+        near = np.append(self.end, symbols[:-1])
+        far = np.where(near == self.end, self.end, np.append([self.end, self.end], symbols[:-2])[: len(symbols)])
+        return np.stack([near, far], axis=1)
+
+
+def text_hashes(text: bytes) -> np.ndarray:
+    """The hashes of a text's tokens and its end."""
+    return np.append(_hashes(tokens_of(text)), END_HASH)
+
+
+def fit_word_model(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> LogBilinear:
+    """Train on every given document, a part of them, by a hash of their key, in each round.
+
+    As many tasks as the cluster runs at once learn side by side. A row of the model becomes the
+    average over the tasks that changed it, each counting by the squared slopes it added.
+    """
+    spark = documents.sparkSession
+    model = untrained(vocabulary.counts)
+    rows = documents.select(F.col(text).alias("text"), F.pmod(F.xxhash64(key, F.lit(3)), F.lit(ROUNDS)).alias("round"))
+    for now in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((vocabulary, model))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, now=now) -> Iterator[pa.RecordBatch]:
+            known, start = shared.value
+            own = replace(start, vectors=start.vectors.copy(), squares=start.squares.copy())
+            random = np.random.default_rng([now, TaskContext.get().partitionId()])
+            waiting: list[np.ndarray] = []
+
+            def study() -> None:
+                symbols = known.symbols(np.concatenate(waiting))[0]
+                waiting.clear()
+                own.learn(known.contexts(symbols), symbols, random)
+
+            size = 0
+            for batch in batches:
+                for body in utf8(batch.column(0)):
+                    waiting.append(text_hashes(body))
+                    size += len(waiting[-1])
+                    if size >= STEPS_AT_ONCE:
+                        study()
+                        size = 0
+            if waiting:
+                study()
+            added = own.squares - start.squares
+            changed = np.flatnonzero(added > 0)
+            changed = changed[np.argsort(changed % BLOCKS, kind="stable")]
+            bounds = np.searchsorted(changed % BLOCKS, np.arange(BLOCKS + 1))
+            for block in np.flatnonzero(np.diff(bounds)):
+                at = changed[bounds[block] : bounds[block + 1]]
+                parts = [at.astype(np.int32), added[at], (own.vectors[at] - start.vectors[at]).astype(np.float16)]
+                arrays = [pa.array([block], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["block", "at", "added", "vectors"])
+
+        def average(learned: pa.Table) -> pa.Table:
+            at, added, vectors = (
+                np.frombuffer(b"".join(learned[name].to_pylist()), kind)
+                for name, kind in (("at", np.int32), ("added", np.float32), ("vectors", np.float16))
+            )
+            order = np.argsort(at, kind="stable")
+            at, added = at[order], added[order].astype(float)
+            first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            total, squares = np.add.reduceat(added, first), np.add.reduceat(added**2, first)
+            mean = np.add.reduceat(vectors.reshape(len(at), -1)[order] * added[:, None], first) / total[:, None]
+            parts = [at[first], (squares / total).astype(np.float32), mean.astype(np.float32)]
+            arrays = [learned["block"].combine_chunks()[:1], *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
+            return pa.table(arrays, names=["block", "at", "added", "vectors"])
+
+        kinds = "block int, at binary, added binary, vectors binary"
+        part = rows.where(F.coalesce("round", F.lit(0)) == now).select("text").coalesce(spark.sparkContext.defaultParallelism)
+        for row in part.mapInArrow(learn, kinds).groupBy("block").applyInArrow(average, kinds).toLocalIterator():
+            at = np.frombuffer(row["at"], np.int32)
+            model.squares[at] += np.frombuffer(row["added"], np.float32)
+            model.vectors[at] += np.frombuffer(row["vectors"], np.float32).reshape(len(at), -1)
+        shared.destroy()
+    return model
 
 
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -117,46 +200,25 @@ class FrequentWords:
         return at, self.keys[at] == hashes
 
 
-def frequent_words(terms: DataFrame) -> FrequentWords:
-    """The most frequent words, as many as fit; equally frequent ones all or none."""
-    step = F.floor(F.log2("count") * 8)
+def _step(count: str = "count") -> Column:
+    return F.floor(F.log2(count) * 8)
+
+
+def least_step(terms: DataFrame, most: int) -> int:
+    """From which step of counts on at most `most` words are as frequent; equally frequent ones all or none."""
     total, least = 0, 1 << 30
-    for row in terms.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+    for row in terms.groupBy(_step().alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
         total += row["n"]
-        if total > 1 << (TABLE_BITS - 1):
+        if total > most:
             break
         least = row["step"]
-    rows = terms.where(step >= least).select("hash", "base", "own").toArrow()
-    return FrequentWords(*(rows[name].to_numpy() for name in ("hash", "base", "own")))
-
-
-class TextScorer:
-    """Scores tokens by the word model; normalisers are computed once for each pair of earlier symbols."""
-
-    def __init__(self, model: NeuralModel):
-        words = model.words
-        hashes = _hashes(list(model.symbols))
-        order = np.argsort(hashes)
-        self._hashes = np.append(hashes[order], np.iinfo(np.int64).max)
-        self._symbols = np.append(np.array(list(model.symbols.values()), np.int64)[order], RARE)
-        self._words, self._count = words, len(words.bias)
-        self._near, self._far = (vectors @ words.target.T for vectors in words.context)
-        self._normalisers = np.full(self._count**2, np.nan, np.float32)
+    return least
 
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """The symbol of each token by its hash."""
-        at = np.searchsorted(self._hashes, hashes)
-        found = np.where(self._hashes[at] == hashes, self._symbols[at], RARE)
-        return np.where(hashes == END_HASH, END, found)
 
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For texts one after another, each with its END, the natural logarithm for each symbol."""
-        near = np.append(END, symbols[:-1])
-        far = np.where(near == END, END, np.append([END, END], symbols[:-2])[: len(symbols)])
-        pair = near * self._count + far
-        new = np.unique(pair[np.isnan(self._normalisers[pair])])
-        self._normalisers[new] = self._words.log_normalisers(np.stack([new // self._count, new % self._count], axis=1))
-        return self._near[near, symbols] + self._far[far, symbols] + self._words.bias[symbols] - self._normalisers[pair]
+def frequent_words(terms: DataFrame) -> FrequentWords:
+    """The most frequent words, as many as fit."""
+    rows = terms.where(_step() >= least_step(terms, 1 << (TABLE_BITS - 1))).select("hash", "base", "own").toArrow()
+    return FrequentWords(*(rows[name].to_numpy() for name in ("hash", "base", "own")))
 
 
 def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,32 +230,42 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
     """
     spark = documents.sparkSession
     learned = documents.where(training)
-    model = fit_neural_model(learned, text)
     counts = keep(word_counts(learned, text), "words")
-    core = F.col("hash").isin([END_HASH, *_hashes(list(model.symbols)).tolist()])
-    total, distinct, rare, rare_distinct = counts.agg(
-        F.sum("count"), F.count("*"), F.sum(F.when(~core, F.col("count"))), F.count(F.when(~core, 1))
-    ).first()
-
-    def share(count: Column, of: int | None, kinds: int) -> Column:
-        return F.log10((count + 0.1) / ((of or 0) + 0.1 * (kinds + 1)))
-
-    base, own = share(F.col("count"), total, distinct), share(F.col("count"), rare, rare_distinct)
-    terms = counts.select("hash", "count", base.alias("base"), F.when(core, 0.0).otherwise(own).alias("own"))
-    table = spark.sparkContext.broadcast((frequent_words(terms), model))
+    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+    core = (F.col("hash") == END_HASH) | ((F.col("count") >= LEAST_COUNT) & (_step() >= least_step(counts, OWN_SYMBOLS)))
+    own = counts.where(core).select("hash", "count").toArrow().sort_by("hash")
+    hashes, own_counts = (own[name].to_numpy() for name in ("hash", "count"))
+    if END_HASH not in hashes:
+        hashes, own_counts = np.append(hashes, END_HASH), np.append(own_counts, 0)
+    rare, kinds = np.zeros(1 << CLASS_BITS), np.zeros(1 << CLASS_BITS)
+    by_class = F.shiftrightunsigned("hash", 64 - CLASS_BITS).cast("int").alias("class")
+    for at, count, words in counts.where(~core).groupBy(by_class).agg(F.sum("count"), F.count("*")).collect():
+        rare[at], kinds[at] = count, words
+    vocabulary = Vocabulary(hashes, own_counts, rare)
+    model = fit_word_model(learned, vocabulary, key, text)
+    unseen = np.log10(0.1 / (rare + 0.1 * (kinds + 1)))  # of a word never seen, within its class
+
+    def share(count: Column) -> Column:
+        return F.log10((count + 0.1) / ((total or 0) + 0.1 * (distinct + 1)))
+
+    # how much likelier than a word never seen a rarer word is within its class
+    more = F.when(core, 0.0).otherwise(F.log10(F.col("count") * 10 + 1))
+    terms = counts.select("hash", "count", share(F.col("count")).alias("base"), more.alias("own"))
+    table = spark.sparkContext.broadcast((frequent_words(terms), vocabulary, model, unseen))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, neural = table.value
-        scorer = TextScorer(neural)
+        frequent, vocabulary, model, unseen = table.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = utf8(batch.column(1))
             for start in range(0, len(texts), 128):
-                hashes = [np.append(_hashes(tokens_of(one)), END_HASH) for one in texts[start : start + 128]]
+                hashes = [text_hashes(one) for one in texts[start : start + 128]]
                 lengths = np.array([len(one) for one in hashes])
                 starts, hashes = np.cumsum(lengths) - lengths, np.concatenate(hashes)
                 places, held = frequent.places(hashes)
-                logs = scorer.log_probabilities(scorer.symbols(hashes)) / math.log(10)
+                symbols, own = vocabulary.symbols(hashes)
+                logs = model.log_probabilities(vocabulary.contexts(symbols), symbols) / math.log(10)
+                logs += np.where(own, 0, unseen[classes_of(hashes)])
                 rows = np.arange(row, row + len(lengths))
                 row += len(lengths)
                 others = np.flatnonzero(~held)
@@ -214,14 +286,13 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
     kind = rows.schema["id"].dataType.simpleString()
     parts = rows.mapInArrow(score, f"id {kind}, row long, hash long, n_tokens long, n_known long, b double, s double")
     word = F.col("n_tokens") == 0
-    unseen = [share(F.lit(0), total, distinct), share(F.lit(0), rare, rare_distinct)]
     parts = parts.join(terms, "hash", "left").groupBy("row").agg(
         F.max("id").alias(key),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(word & (F.col("count") > 0), 1).otherwise(0)).alias("n_known"),
         F.lit(total or 0).cast("long").alias("train_tokens"),
-        F.sum(F.col("b") + F.when(word, F.coalesce("base", unseen[0])).otherwise(0)).alias("base_score"),
-        F.sum(F.col("s") + F.when(word, F.coalesce("own", unseen[1])).otherwise(0)).alias("score"),
+        F.sum(F.col("b") + F.when(word, F.coalesce("base", share(F.lit(0)))).otherwise(0)).alias("base_score"),
+        F.sum(F.col("s") + F.when(word, F.coalesce("own", F.lit(0.0))).otherwise(0)).alias("score"),
     )
     return parts.drop("row")
 

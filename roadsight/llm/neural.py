@@ -1,7 +1,8 @@
-"""A log-bilinear language model over a small set of symbols, trained by noise-contrastive estimation.
+"""A log-bilinear language model in which words fall into groups, trained by noise-contrastive estimation.
 
-Each earlier symbol's vector, weighted for its distance, adds up to a prediction, and the
-score of the next symbol is the product of its own vector and the prediction, plus a bias.
+Each earlier symbol's vector, chosen by its distance, adds up to a prediction. Its product with
+the vector of a group gives the group's score, and that with a symbol's vector the symbol's
+score within its group. So the work for each probability grows with the square root of the vocabulary.
 """
 
 from __future__ import annotations
@@ -11,78 +12,145 @@ from dataclasses import dataclass
 import numpy as np
 
 
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
+
+
+def _log_sums(scores: np.ndarray) -> np.ndarray:
+    top = scores.max(axis=1, keepdims=True)
+    scores -= top
+    return np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
+
+
 @dataclass
 class LogBilinear:
-    """Vectors of symbols as context, by distance (span x symbols x size), and as the next symbol."""
+    """One row of `vectors` for each symbol at each distance, each symbol as the next one, and each group.
+
+    The last number of a row is the bias. `squares` adds up the squared slopes of each row,
+    `starts` has the first symbol of each group and the number of symbols, and `share` how
+    often each symbol is expected.
+    """
 
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    vectors: np.ndarray
+    squares: np.ndarray
+    starts: np.ndarray
+    share: np.ndarray
+
+    def __post_init__(self):
+        self.symbols, self.groups = len(self.share), len(self.starts) - 1
+        self.span = (len(self.vectors) - self.groups) // self.symbols - 1
+        self.group_of = np.repeat(np.arange(self.groups), np.diff(self.starts))
+        self._target = self.span * self.symbols
+        self._group = self._target + self.symbols
+        self._up_to = np.append(0, np.cumsum(self.share))
+        self._group_share = np.add.reduceat(self.share, self.starts[:-1])
+        self._within = np.log(self.share / self._group_share[self.group_of]).astype(np.float32)
 
     def predictions(self, contexts: np.ndarray) -> np.ndarray:
         """The predicted vector for each row of earlier symbols, the nearest first."""
-        return sum(vectors[contexts[:, i]] for i, vectors in enumerate(self.context))
-
-    def log_normalisers(self, contexts: np.ndarray, rows: int = 16_384) -> np.ndarray:
-        """The natural logarithm of the sum over all next symbols, for each row of earlier symbols."""
-        found = np.empty(len(contexts), np.float32)
-        for start in range(0, len(contexts), rows):
-            scores = self.predictions(contexts[start : start + rows]) @ self.target.T + self.bias
-            top = scores.max(axis=1, keepdims=True)
-            found[start : start + rows] = np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
+        found = sum(self.vectors.take(contexts[:, i] + i * self.symbols, axis=0) for i in range(self.span))
+        found[:, -1] = 1
         return found
 
-    def log_probabilities(self, contexts: np.ndarray, nexts: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the next symbols' probabilities, normalised over all symbols."""
-        scores = np.einsum("ij,ij->i", self.predictions(contexts), self.target[nexts]) + self.bias[nexts]
-        return scores - self.log_normalisers(contexts)
-
-
-def train(
-    contexts: np.ndarray,
-    nexts: np.ndarray,
-    symbols: int,
-    size: int = 24,
-    epochs: int = 3,
-    noise: int = 64,
-    batch: int = 1024,
-    rate: float = 0.15,
-) -> LogBilinear:
-    """Learn to tell each next symbol from `noise` symbols drawn by frequency, shared within a batch."""
-    random = np.random.default_rng(23)
-    share = np.bincount(nexts, minlength=symbols) + 0.5
-    share = share / share.sum()
-    model = LogBilinear(
-        random.normal(0, 0.1, (contexts.shape[1], symbols, size)).astype(np.float32),
-        random.normal(0, 0.1, (symbols, size)).astype(np.float32),
-        np.log(share).astype(np.float32),
-    )
-    expected = np.log(noise * share).astype(np.float32)
-    squares = [np.full(part.shape, 1e-3, np.float32) for part in (model.context, model.target, model.bias)]
-
-    def step(at: int, index: tuple, slope: np.ndarray) -> None:
-        values = (model.context, model.target, model.bias)[at]
-        total = np.zeros_like(values[index[0]] if at == 0 else values)
-        np.add.at(total, index[-1], slope)
-        place = index[0] if at == 0 else slice(None)
-        squares[at][place] += total**2
-        values[place] -= rate * total / np.sqrt(squares[at][place])
+    def log_probabilities(self, contexts: np.ndarray, nexts: np.ndarray, rows: int = 4096) -> np.ndarray:
+        """Natural logarithms of the next symbols' probabilities, which add up to 1 over all symbols."""
+        order = np.argsort(self.group_of[nexts], kind="stable")
+        contexts, nexts = contexts[order], nexts[order]
+        logs = np.empty(len(nexts), np.float32)
+        groups, target = self.vectors[self._group :], self.vectors[self._target : self._group]
+        for start in range(0, len(nexts), rows):
+            part = slice(start, start + rows)
+            predicted, own = self.predictions(contexts[part]), self.group_of[nexts[part]]
+            scores = predicted @ groups.T
+            logs[part] = scores[np.arange(len(own)), own]
+            logs[part] -= _log_sums(scores)
+        bounds = np.searchsorted(self.group_of[nexts], np.arange(self.groups + 1))
+        for group in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.starts) > 1)):
+            first, last = self.starts[group], self.starts[group + 1]
+            step = max(1, rows * 256 // int(last - first))
+            for start in range(bounds[group], bounds[group + 1], step):
+                part = slice(start, min(start + step, bounds[group + 1]))
+                scores = self.predictions(contexts[part]) @ target[first:last].T
+                logs[part] += scores[np.arange(len(scores)), nexts[part] - first]
+                logs[part] -= _log_sums(scores)
+        found = np.empty_like(logs)
+        found[order] = logs
+        return found
 
-    for _ in range(epochs):
+    def learn(
+        self,
+        contexts: np.ndarray,
+        nexts: np.ndarray,
+        random: np.random.Generator,
+        noise: int = 64,
+        noise_within: int = 2,
+        batch: int = 2048,
+        rate: float = 0.2,
+    ) -> None:
+        """Learn to tell each next symbol's group from `noise` others, and the symbol from others of its group.
+
+        Noise is drawn by frequency; that of groups is shared within a batch.
+        """
+        expected = np.log(noise * self._group_share).astype(np.float32)
+        up_to = np.cumsum(self._group_share)
+        distances = np.arange(self.span) * self.symbols
         order = random.permutation(len(nexts))
         for start in range(0, len(order), batch):
             rows = order[start : start + batch]
             before, right = contexts[rows], nexts[rows]
-            wrong = random.choice(symbols, noise, p=share)
-            predicted = model.predictions(before)
-            own = (predicted * model.target[right]).sum(axis=1) + model.bias[right] - expected[right]
-            others = predicted @ model.target[wrong].T + model.bias[wrong] - expected[wrong]
-            own = (1 / (1 + np.exp(-np.clip(own, -30, 30))) - 1) / len(rows)
-            others = 1 / (1 + np.exp(-np.clip(others, -30, 30))) / len(rows)
-            back = own[:, None] * model.target[right] + others @ model.target[wrong]
-            both = np.concatenate([right, wrong])
-            step(1, (both,), np.concatenate([own[:, None] * predicted, others.T @ predicted]))
-            step(2, (both,), np.concatenate([own, others.sum(axis=0)]))
-            for distance in range(before.shape[1]):
-                step(0, (distance, before[:, distance]), back)
+            predicted, group = self.predictions(before), self.group_of[right]
+            wrong = np.minimum(np.searchsorted(up_to, random.random(noise) * up_to[-1]), self.groups - 1)
+            own_vectors, wrong_vectors = self.vectors.take(self._group + group, axis=0), self.vectors[self._group + wrong]
+            own = _sigmoid(np.einsum("ij,ij->i", predicted, own_vectors) - expected[group]) - 1
+            others = _sigmoid(predicted @ wrong_vectors.T - expected[wrong])
+            back = own[:, None] * own_vectors + others @ wrong_vectors
+
+            place = self._up_to[self.starts[group]] + random.random((noise_within, len(rows))) * self._group_share[group]
+            drawn = np.searchsorted(self._up_to, place, side="right") - 1
+            drawn = np.vstack([right, np.clip(drawn, self.starts[group], self.starts[group + 1] - 1)])
+            vectors = self.vectors.take(self._target + drawn, axis=0)
+            slopes = _sigmoid(np.einsum("ij,kij->ki", predicted, vectors) - self._within[drawn] - np.float32(np.log(noise_within)))
+            slopes[0] -= 1
+            back += np.einsum("ki,kij->ij", slopes, vectors)
+            back[:, -1] = 0
+            self._step(
+                np.concatenate([self._group + group, self._group + wrong, self._target + drawn.ravel(), (before + distances).T.ravel()]),
+                np.concatenate(
+                    [own[:, None] * predicted, others.T @ predicted, (slopes[:, :, None] * predicted).reshape(-1, predicted.shape[1])]
+                    + [back] * self.span
+                ),
+                rate,
+            )
+
+    def _step(self, index: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        order = np.argsort(index, kind="stable")
+        index = index[order]
+        first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+        total, at = np.add.reduceat(slopes.take(order, axis=0), first), index[first]
+        self.squares[at] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+        self.vectors[at] -= rate * total / np.sqrt(self.squares[at])[:, None]
+
+
+def untrained(counts: np.ndarray, span: int = 2, size: int = 24) -> LogBilinear:
+    """A model that knows only how often each symbol stands; groups are runs of symbols with about equal counts.
+
+    With symbols in descending order of their counts, frequent ones have small groups.
+    """
+    share = (counts + 0.5) / (counts + 0.5).sum()
+    symbols = len(share)
+    wanted = max(1, round(symbols**0.5))
+    group = np.minimum((np.cumsum(share) - share / 2) * wanted, wanted - 1).astype(np.int64)
+    starts = np.append(np.flatnonzero(np.append(True, np.diff(group) > 0)), symbols)
+    group_share = np.add.reduceat(share, starts[:-1])
+    vectors = np.random.default_rng(23).normal(0, 0.1, ((span + 1) * symbols + len(starts) - 1, size + 1)).astype(np.float32)
+    vectors[span * symbols :, -1] = np.log(np.concatenate([share / np.repeat(group_share, np.diff(starts)), group_share]))
+    return LogBilinear(vectors, np.full(len(vectors), 0.1, np.float32), starts, share)
+
+
+def train(contexts: np.ndarray, nexts: np.ndarray, symbols: int, epochs: int = 3) -> LogBilinear:
+    """A model of the given steps, each a row of earlier symbols and the next one."""
+    random = np.random.default_rng(23)
+    model = untrained(np.bincount(nexts, minlength=symbols), contexts.shape[1])
+    for _ in range(epochs):
+        model.learn(contexts, nexts, random)
     return model

@@ -277,3 +277,14 @@ def test_fingerprints_of_a_text_with_many_copies(spark):
     rows = [(2 * i + 1, prose(99, 300), "xx") for i in range(40)] + [(2 * i, prose(i, 300), "xx") for i in range(80)]
     found = {row["doc_id"]: row["near_edited"] for row in fingerprints.edit_fingerprints(table(spark, rows)).collect()}
     assert np.mean([found[2 * i + 1] for i in range(40)]) > 0.1
+
+
+def test_word_order_counts_for_words_of_every_frequency(spark):
+    # each made-up word is always followed by the same one; 6,000 words are equally frequent
+    dice = random.Random(4)
+    pairs = [f"left{i} right{i}" for i in range(3000)]
+    rows = [(i, " ".join(dice.choices(pairs, k=100)), "xx") for i in range(1500)]
+    turned = [(i + 2000, " ".join(reversed(text.split())), "xx") for i, text, _ in rows[:50]]
+    scored = language_model.score_texts(table(spark, rows + turned), F.col("doc_id") < 1400)
+    found = {row["doc_id"]: row["score"] / row["n_tokens"] for row in scored.collect()}
+    assert np.mean([found[i] for i in range(1400, 1500)]) > np.mean([found[i] for i in range(2000, 2050)]) + 0.3
