@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsight.llm.scratch import keep
+from roadsight.llm.url_filter import bloom_filter, may_contain
 from roadsight.llm.words import mixed, word_hashes, words_of
 
 SUBSETS = 24
@@ -30,35 +32,34 @@ def _terms(text: str) -> np.ndarray:
 def term_lexicon(documents: DataFrame, text: str = "text") -> np.ndarray:
     """Sorted hashes of all terms that stand in enough and not too many of all distinct texts.
 
-    Each of n copies of a text counts as 1/n. The documents' mean number of distinct terms times 2000 bounds its size, however many
-    documents there are. Terms are first counted within tasks.
+    The texts' mean number of distinct terms times 2000 bounds its size, however many there are.
+    Copies of a text count once: a filter of the hashes that occur again lets the other texts be
+    counted where they are read, and only those with copies meet theirs in a shuffle.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        shares: list[float] = []
 
         def counted() -> pa.RecordBatch:
-            terms, place = np.unique(np.concatenate(waiting), return_inverse=True)
-            counts = np.bincount(place, np.repeat(shares, [len(one) for one in waiting]), len(terms))
+            terms, counts = np.unique(np.concatenate(waiting), return_counts=True)
             waiting.clear()
-            shares.clear()
-            return pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(counts)], names=["term", "documents"])
+            return pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(counts)], names=["term", "texts"])
 
         for batch in batches:
-            for body, share in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for body in batch.column(0).to_pylist():
                 waiting.append(_terms(body))
-                shares.append(share)
                 if len(waiting) >= 16_384:
                     yield counted()
         if waiting:
             yield counted()
 
     filled = documents.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
-    copies = filled.groupBy("copy").agg(F.count("*").alias("copies"))
+    copies = keep(filled.groupBy("copy").agg(F.count("*").alias("copies")), "copies")
     total = copies.count()
-    filled = filled.join(copies.where("copies > 1"), "copy", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
-    counts = filled.mapInArrow(count, "term long, documents double").groupBy("term").agg(F.round(F.sum("documents"), 4).alias("n"))
+    repeated = may_contain(F.col("copy"), bloom_filter(copies.where("copies > 1").select(F.col("copy").alias("key"))))
+    once = filled.where(repeated).groupBy("copy").agg(F.any_value("text").alias("text")).select("text")
+    distinct = filled.where(~repeated).select("text").union(once)
+    counts = distinct.mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("n"))
     kept = counts.where((F.col("n") >= max(2.0, total * RAREST)) & (F.col("n") <= max(2.0, total * MOST_FREQUENT)))
     return np.sort(kept.select("term").toArrow()["term"].to_numpy().astype(np.uint64))
 

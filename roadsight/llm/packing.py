@@ -9,6 +9,7 @@ limits; if none fits whole, one is cut.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -16,19 +17,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+PACKED_AT_ONCE = 256
 WAITING = 128  # pieces among which a sequence chooses, more if these don't fill it
-CACHED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 256
-#: White space around a single blank: only there does a blank not begin a new token.
-_JOINED_BLANK = re.compile(r"\s (?:\s|\Z)")
 #: The pieces of text that byte-level vocabularies of this kind encode one by one.
-_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}+")
 
 
 @dataclass(frozen=True)
@@ -40,49 +38,39 @@ class Limits:
     loss_tokens: int = 2048
 
 
-class WordEncoder:
-    """Token ids of whole texts as little-endian 32-bit numbers.
-
-    The byte-level vocabulary never joins characters across a blank before a word, so each
-    word is put together once, from pieces that are encoded once, and then looked up.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        cut = [None if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
-        missing = set().union(*(words[1:] for words in cut if words)).difference(self._known)
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            self._known.clear()
-            missing = set().union(*(words[1:] for words in cut if words))
-        self._learn(list(missing))
-        found, whole = self._known.__getitem__, iter(self._encoded([words[0] if words else text for words, text in zip(cut, texts, strict=True)]))
-        return [next(whole) + b"".join(map(found, words[1:] if words else ())) for words in cut]
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._pieces) > CACHED_WORDS:
-            self._pieces.clear()
-        cut = [_PIECES.findall(f" {word}") for word in words]
-        missing = list(set().union(*cut).difference(self._pieces))
-        self._pieces.update(zip(missing, self._encoded(missing), strict=True))
-        found = self._pieces.__getitem__
-        self._known.update(zip(words, [b"".join(map(found, pieces)) for pieces in cut], strict=True))
+def _byte_characters() -> dict[str, int]:
+    """The characters that stand for the 256 bytes in a vocabulary file: printable ones for themselves, others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
 @functools.cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each vocabulary and Python process."""
-    return WordEncoder(path)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary in a `tokenizers` file, once for each Python process.
+
+    It gives the ids that `tokenizers` gives without special tokens added, several times faster.
+    The names of special tokens in a text become those tokens.
+    """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {token["content"]: token["id"] for token in stored["added_tokens"]}
+    byte_of = _byte_characters()
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in stored["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(text: str | None, known: tiktoken.Encoding) -> bytes:
+    """The ids of a text as little-endian 32-bit numbers; null counts as empty."""
+    if not text:
+        return b""
+    try:
+        return known.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # white space too long for one search; its last character begins the next token, so cut there
+        cuts = [0, *(found.end() - 1 for found in _LONG_BLANK.finditer(text) if found.end() < len(text)), len(text)]
+        if len(cuts) == 2:
+            raise
+        return b"".join(token_ids(text[start:end], known) for start, end in zip(cuts, cuts[1:]))
 
 
 class Packer:
@@ -170,7 +158,7 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer)
+        known = encoding(tokenizer)
         packer = Packer(limits, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], "<u4").tobytes()
 
@@ -184,12 +172,10 @@ def pack(
         key_type = pa.null()
         for batch in batches:
             key_type = batch.column(0).type
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                keys, prompts, texts = (column.to_pylist() for column in batch.slice(at, TEXTS_AT_ONCE).columns)
-                asked, answered = encode([text or "" for text in prompts]), encode([text or "" for text in texts])
-                for one, first, rest in zip(keys, asked, answered, strict=True):
-                    packer.add(one, first + rest + end, len(first) // 4)
-                if packer.packed:
+            for one, asked, answered in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                first = token_ids(asked, known)
+                packer.add(one, first + token_ids(answered, known) + end, len(first) // 4)
+                if len(packer.packed) >= PACKED_AT_ONCE:
                     yield packed()
         packer.finish()
         if packer.packed:

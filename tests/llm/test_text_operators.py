@@ -139,13 +139,12 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_packed_tokens_make_up_the_texts_again(spark, vocabulary):
-    texts = [prose(i, 10 * i) for i in range(60)] + ["a  b \n c", "x \t y ", "it's 12,5 km", None, " é 　z", "<|endoftext|> a"]
+    texts = [prose(i, 10 * i) for i in range(60)] + ["a  b \n c", "x \t y ", "it's 12,5 km", None, " é 　z", "<|endoftext|> a", "x" + " \n" * 600_000 + "y"]
     rows = [(i, text, "xx") for i, text in enumerate(texts)]
     limits = packing.Limits(tokens=256, segments=5, loss_tokens=200)
     docs = table(spark, rows).withColumn("question", F.when(F.col("doc_id") % 2 == 0, F.lit("what is this")))
     pieces = packing.pack(docs, vocabulary, prompt="question", limits=limits).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((p["start"], bytes(p["ids"]), p["doc_tokens"]) for p in pieces if p["doc_id"] == i)
         ids = np.frombuffer(b"".join(p[1] for p in own), "<u4").tolist()
