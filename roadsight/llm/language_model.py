@@ -35,7 +35,7 @@ CLASS_BITS = 10
 ROUNDS = 3
 STEPS_AT_ONCE = 1 << 18
 BLOCKS = 256  # parts in which vectors are averaged
-TABLE_BITS = 21
+FREQUENT_WORDS = 1 << 20  # at most so many words' counts travel to every task
 END_HASH = 1  # the hash under which ends of texts are counted
 
 
@@ -126,27 +126,30 @@ def fit_word_model(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc
             bounds = np.searchsorted(changed % BLOCKS, np.arange(BLOCKS + 1))
             for block in np.flatnonzero(np.diff(bounds)):
                 at = changed[bounds[block] : bounds[block + 1]]
-                parts = [at.astype(np.int32), added[at], (own.vectors[at] - start.vectors[at]).astype(np.float16)]
+                moved = own.vectors[at] - start.vectors[at]
+                steps = np.maximum(np.abs(moved).max(axis=1), 1e-30) / 127  # one byte for each number is enough for an average
+                parts = [at.astype(np.int32), added[at], steps, np.rint(moved / steps[:, None]).astype(np.int8)]
                 arrays = [pa.array([block], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["block", "at", "added", "vectors"])
+                yield pa.RecordBatch.from_arrays(arrays, names=["block", "at", "added", "steps", "vectors"])
 
         def average(learned: pa.Table) -> pa.Table:
-            at, added, vectors = (
+            at, added, steps, moved = (
                 np.frombuffer(b"".join(learned[name].to_pylist()), kind)
-                for name, kind in (("at", np.int32), ("added", np.float32), ("vectors", np.float16))
+                for name, kind in (("at", np.int32), ("added", np.float32), ("steps", np.float32), ("vectors", np.int8))
             )
+            vectors = moved.reshape(len(at), -1) * steps[:, None]
             order = np.argsort(at, kind="stable")
             at, added = at[order], added[order].astype(float)
             first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
             total, squares = np.add.reduceat(added, first), np.add.reduceat(added**2, first)
-            mean = np.add.reduceat(vectors.reshape(len(at), -1)[order] * added[:, None], first) / total[:, None]
+            mean = np.add.reduceat(vectors[order] * added[:, None], first) / total[:, None]
             parts = [at[first], (squares / total).astype(np.float32), mean.astype(np.float32)]
             arrays = [learned["block"].combine_chunks()[:1], *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
             return pa.table(arrays, names=["block", "at", "added", "vectors"])
 
-        kinds = "block int, at binary, added binary, vectors binary"
+        sent, kinds = "block int, at binary, added binary, steps binary, vectors binary", "block int, at binary, added binary, vectors binary"
         part = rows.where(F.coalesce("round", F.lit(0)) == now).select("text").coalesce(spark.sparkContext.defaultParallelism)
-        for row in part.mapInArrow(learn, kinds).groupBy("block").applyInArrow(average, kinds).toLocalIterator():
+        for row in part.mapInArrow(learn, sent).groupBy("block").applyInArrow(average, kinds).toLocalIterator():
             at = np.frombuffer(row["at"], np.int32)
             model.squares[at] += np.frombuffer(row["added"], np.float32)
             model.vectors[at] += np.frombuffer(row["vectors"], np.float32).reshape(len(at), -1)
@@ -183,21 +186,22 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 class FrequentWords:
-    """Terms of at most half as many words as the table has places, looked up by hash.
+    """Counts of at most half as many words as the table has places, looked up by hash.
 
     A place holds one word; words that find theirs taken are joined like the rare ones.
     """
 
-    def __init__(self, hashes: np.ndarray, base: np.ndarray, own: np.ndarray):
-        places = 1 << TABLE_BITS
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        places = 1 << int(2 * len(hashes)).bit_length()
         at, first = np.unique(hashes & (places - 1), return_index=True)
-        self.keys, self.base, self.own = np.zeros(places, np.int64), np.zeros(places), np.zeros(places, np.float32)
-        self.keys[at], self.base[at], self.own[at] = hashes[first], base[first], own[first]
+        self.keys, self.counts = np.zeros(places, np.int64), np.zeros(places, np.float32)
+        self.keys[at], self.counts[at] = hashes[first], counts[first]
 
-    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each hash, and whether it holds that word."""
+    def counts_of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each hash's word, and whether the table holds that word."""
         at = hashes & (len(self.keys) - 1)
-        return at, self.keys[at] == hashes
+        held = self.keys[at] == hashes
+        return np.where(held, self.counts[at], 0).astype(float), held
 
 
 def _step(count: str = "count") -> Column:
@@ -215,10 +219,10 @@ def least_step(terms: DataFrame, most: int) -> int:
     return least
 
 
-def frequent_words(terms: DataFrame) -> FrequentWords:
+def frequent_words(counts: DataFrame) -> FrequentWords:
     """The most frequent words, as many as fit."""
-    rows = terms.where(_step() >= least_step(terms, 1 << (TABLE_BITS - 1))).select("hash", "base", "own").toArrow()
-    return FrequentWords(*(rows[name].to_numpy() for name in ("hash", "base", "own")))
+    rows = counts.where(_step() >= least_step(counts, FREQUENT_WORDS)).select("hash", "count").toArrow()
+    return FrequentWords(rows["hash"].to_numpy(), rows["count"].to_numpy())
 
 
 def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,7 +255,9 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
     # how much likelier than a word never seen a rarer word is within its class
     more = F.when(core, 0.0).otherwise(F.log10(F.col("count") * 10 + 1))
     terms = counts.select("hash", "count", share(F.col("count")).alias("base"), more.alias("own"))
-    table = spark.sparkContext.broadcast((frequent_words(terms), vocabulary, model, unseen))
+    model = replace(model, squares=model.squares[:0])  # needed only to learn
+    table = spark.sparkContext.broadcast((frequent_words(counts), vocabulary, model, unseen))
+    least = math.log10((total or 0) + 0.1 * (distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, vocabulary, model, unseen = table.value
@@ -262,10 +268,10 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
                 hashes = [text_hashes(one) for one in texts[start : start + 128]]
                 lengths = np.array([len(one) for one in hashes])
                 starts, hashes = np.cumsum(lengths) - lengths, np.concatenate(hashes)
-                places, held = frequent.places(hashes)
+                found, held = frequent.counts_of(hashes)
                 symbols, own = vocabulary.symbols(hashes)
                 logs = model.log_probabilities(vocabulary.contexts(symbols), symbols) / math.log(10)
-                logs += np.where(own, 0, unseen[classes_of(hashes)])
+                logs += np.where(own, 0, unseen[classes_of(hashes)] + np.log10(found * 10 + 1))
                 rows = np.arange(row, row + len(lengths))
                 row += len(lengths)
                 others = np.flatnonzero(~held)
@@ -277,8 +283,8 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
                     pa.array(np.concatenate([mixed(rows.astype(np.uint64)).view(np.int64), hashes[others]])),
                     pa.array(np.concatenate([lengths, none.astype(np.int64)])),
                     pa.array(np.concatenate([np.add.reduceat(held.astype(np.int64), starts), none.astype(np.int64)])),
-                    pa.array(np.concatenate([np.add.reduceat(np.where(held, frequent.base[places], 0), starts), none])),
-                    pa.array(np.concatenate([np.add.reduceat(logs + np.where(held, frequent.own[places], 0), starts), none])),
+                    pa.array(np.concatenate([np.add.reduceat(np.where(held, np.log10(found + 0.1) - least, 0), starts), none])),
+                    pa.array(np.concatenate([np.add.reduceat(logs, starts), none])),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "row", "hash", "n_tokens", "n_known", "b", "s"])
 

@@ -17,9 +17,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _log_sums(scores: np.ndarray) -> np.ndarray:
-    top = scores.max(axis=1, keepdims=True)
-    scores -= top
-    return np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
+    """The logarithm of each row's sum of exponentials; overwrites the scores."""
+    np.clip(scores, -80, 80, out=scores)  # as far as 32-bit exponentials go
+    np.exp(scores, out=scores)
+    return np.log(scores @ np.ones(scores.shape[1], scores.dtype))
 
 
 @dataclass
@@ -124,11 +125,16 @@ class LogBilinear:
 
     def _step(self, index: np.ndarray, slopes: np.ndarray, rate: float) -> None:
         order = np.argsort(index, kind="stable")
-        index = index[order]
-        first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
-        total, at = np.add.reduceat(slopes.take(order, axis=0), first), index[first]
-        self.squares[at] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-        self.vectors[at] -= rate * total / np.sqrt(self.squares[at])[:, None]
+        first = np.append(True, index[order[1:]] != index[order[:-1]])
+        at, width = index[order[first]], slopes.shape[1]
+        place = np.empty(len(index), np.int64)
+        place[order] = (np.cumsum(first) - 1) * width
+        total = np.bincount((place[:, None] + np.arange(width)).ravel(), slopes.ravel(), len(at) * width)
+        total = total.astype(np.float32).reshape(len(at), width)
+        squares = self.squares[at] + np.einsum("ij,ij->i", total, total) / width
+        self.squares[at] = squares
+        total *= (rate / np.sqrt(squares))[:, None]
+        self.vectors[at] -= total
 
 
 def untrained(counts: np.ndarray, span: int = 2, size: int = 24) -> LogBilinear:
