@@ -9,18 +9,20 @@ never change the winner, so applying the feed twice changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsight.functions import clock_hour, clock_minute, parse_date
+from roadsight.functions.grading import SEVERITY_LEVELS
 from roadsight.operators.cleaning import one_per_key
 from roadsight.operators.merge import latest_versions
 from roadsight.operators.profiling import count_order, value_counts
 from roadsight.plans import study
 from roadsight.sources.readers import read_table
 from roadsight.sources.schemas import RECORD_COLUMNS
-from roadsight.sources.sinks import output_dir, write_and_read
+from roadsight.sources.sinks import materialized, output_dir, write_and_read
 
 DELETE_KINDS = ("retract",)
 WIN_ORDER = ("received_at", "update_id")
@@ -165,3 +167,40 @@ def report_versions(spark: SparkSession, source: str) -> DataFrame:
         *RECORD_COLUMNS,
     )
     return write_and_read(states, output_dir(spark, source, "report_versions"))
+
+
+def severity_as_known(spark: SparkSession, source: str) -> DataFrame:
+    """Severity counts of the clean table as they stood at the end of every day on which updates arrived.
+
+    Each state of a report counts from the day it became known to the day before the next one. Only
+    these changes are summed, day by day, so that no past table is built again. `report_versions`
+    has every state within a day; here the last one of a day is enough.
+    """
+    key, received = "collision_id", F.to_date("received_at")
+    columns = [c for c in study.DEFAULT.columns if c != key]
+    updates = read_table(spark, source, "crash_updates").withColumn("known_from", received)
+    last = F.max_by(F.struct(*columns, "change_kind"), F.struct(*WIN_ORDER)).alias("state")
+    daily = updates.groupBy(key, "known_from").agg(last)
+    following = F.lead("known_from").over(Window.partitionBy(key).orderBy("known_from"))
+    daily = materialized(daily.select(key, "known_from", following.alias("known_to"), "state.*"))
+
+    config = replace(study.DEFAULT, columns=study.DEFAULT.columns | {"known_from": "known_from", "known_to": "known_to"})
+    changed = daily.where(~F.col("change_kind").isin(*DELETE_KINDS))
+    changed = study.clean_copies(study.load_inputs(spark, source, changed), config)
+    exported = study.clean_values(study.load_inputs(spark, source), ["severity_level"])
+    first = daily.groupBy(key).agg(F.min("known_from").alias("known_to"))
+    exported = exported.join(first, key, "left").withColumn("known_from", F.lit(None).cast("date"))
+    names = ["severity_level", "known_from", "known_to"]
+    states = changed.select(*names).union(exported.select(*names))
+
+    begins = F.struct(F.col("known_from").alias("day"), F.lit(1).alias("change"))
+    ends = F.when(F.col("known_to").isNotNull(), F.struct(F.col("known_to").alias("day"), F.lit(-1).alias("change")))
+    changes = states.select("severity_level", F.inline(F.array_compact(F.array(begins, ends))))
+    changes = changes.groupBy("day", "severity_level").agg(F.sum("change").alias("change"))
+    # a few rows for each day: every grade on every day of the feed, after the exported reports (no day)
+    days = daily.select(F.col("known_from").alias("day")).distinct()
+    grades = days.select("day", F.explode(F.array(*[F.lit(grade) for grade in SEVERITY_LEVELS])).alias("severity_level"), F.lit(0).alias("change"))
+    so_far = Window.partitionBy("severity_level").orderBy(F.asc_nulls_first("day"))
+    totals = changes.union(grades).groupBy("day", "severity_level").agg(F.sum("change").alias("change"))
+    totals = totals.withColumn("count", F.sum("change").over(so_far))
+    return totals.where(F.col("day").isNotNull() & (F.col("count") > 0)).select("day", "severity_level", "count")

@@ -10,7 +10,7 @@ from roadsight.operators.lookup import bounded_broadcast
 from roadsight.operators.profiling import contingency
 from roadsight.plans import study
 from roadsight.sources.readers import read_table
-from roadsight.sources.sinks import output_dir, write_and_read, write_table
+from roadsight.sources.sinks import materialized, output_dir, write_and_read, write_table
 
 BOROUGHS = ("BRONX", "BROOKLYN", "MANHATTAN", "QUEENS", "STATEN ISLAND")
 
@@ -44,7 +44,9 @@ def recovered_boroughs(spark: SparkSession, source: str, config: study.StudyConf
         _hundredths("latitude").alias("north"),
         _hundredths("longitude").alias("east"),
     )
-    by_zip, by_cell = _commonest(reports, ["zip"], "of_zip"), _commonest(reports, ["north", "east"], "of_cell")
+    reports = materialized(reports)
+    by_zip = materialized(_commonest(reports, ["zip"], "of_zip"))
+    by_cell = materialized(_commonest(reports, ["north", "east"], "of_cell"))
     placed = reports.join(bounded_broadcast(by_zip), "zip", "left").join(bounded_broadcast(by_cell), ["north", "east"], "left")
     found = placed.select(
         "collision_id",

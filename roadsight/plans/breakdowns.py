@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsight.functions import recode_patterns
-from roadsight.functions.grading import NO_INJURY, SERIOUS
+from roadsight.functions.grading import MODERATE, NO_INJURY, SERIOUS
+from roadsight.functions.positions import is_known_position, rounded_degrees
 from roadsight.operators.cleaning import exclude_value
 from roadsight.operators.lookup import lookup_exact
 from roadsight.operators.profiling import contingency, count_order, null_counts, top_counts, top_per_group, value_counts
@@ -288,17 +289,12 @@ def road_user_casualties(spark: SparkSession, source: str, config: study.StudyCo
 def geo_cells(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
     """Clean reports per map cell of a thousandth of a degree; missing and zero positions are counted apart."""
     rows = _with_report_columns(spark, source, config, [], ["latitude", "longitude"])
-    known = (
-        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-        & ~F.isnan("latitude") & ~F.isnan("longitude")
-    )
     zero = (F.col("latitude") == 0) | (F.col("longitude") == 0)
-    position = F.when(~F.coalesce(known, F.lit(False)), "missing").when(zero, "zero").otherwise("cell")
+    position = F.when(~is_known_position("latitude", "longitude"), "missing").when(zero, "zero").otherwise("cell")
     rows = rows.withColumn("position", position)
 
     def cell(degrees: str) -> Column:
-        exact = F.col(degrees).cast("string").cast("decimal(38,18)")  # as it prints, so that halves round up
-        return F.when(F.col("position") == "cell", F.round(exact, 3).cast("decimal(6,3)"))
+        return F.when(F.col("position") == "cell", rounded_degrees(degrees, 3))
 
     cells = rows.groupBy("position", cell("latitude").alias("cell_latitude"), cell("longitude").alias("cell_longitude"))
     return cells.agg(F.count(F.lit(1)).alias("collisions"))
@@ -336,3 +332,21 @@ def vehicle_pair_severity(spark: SparkSession, source: str, config: study.StudyC
     ]
     met = rows.select("severity_level", F.inline(F.array_distinct(F.array_compact(F.array(*pairs)))))
     return met.groupBy("vehicle_a", "vehicle_b", "severity_level").agg(F.count(F.lit(1)).alias("collisions"))
+
+
+def severity_cube(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
+    """Clean reports for every combination of the study's five attributes, with all subtotals.
+
+    An attribute is NULL where a row counts all of its values; clean reports have no NULL themselves.
+    Reports are counted by all five attributes first, so that subtotals add up a few thousand groups
+    and not the reports.
+    """
+    attributes = ["borough", "time_of_day", "month", "contributing_factor_binned", "vehicle_type"]
+    grades = {"no_injury": NO_INJURY, "moderate": MODERATE, "serious": SERIOUS}
+    rows = _clean(spark, source, config, [*attributes, "severity_level", "injured", "killed"])
+    finest = rows.groupBy(*attributes).agg(
+        F.count(F.lit(1)).alias("collisions"),
+        *[F.count_if(F.col("severity_level") == grade).alias(name) for name, grade in grades.items()],
+        *[F.sum(name).cast("bigint").alias(name) for name in ("injured", "killed")],
+    )
+    return finest.cube(*attributes).agg(*[F.sum(name).alias(name) for name in ("collisions", *grades, "injured", "killed")])

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from roadsight.plans import amendments, approximate, audits, boroughs, breakdowns, collision_study, loading, modeling, yearly
+from roadsight.plans import amendments, approximate, audits, boroughs, breakdowns, collision_study, loading, modeling, places, yearly
 from roadsight.streaming import clean_stream, current_stream, severity_stream, update_stream
 
 JOBS = {
@@ -42,7 +42,11 @@ JOBS = {
     "injury_share_by_borough": breakdowns.injury_share_by_borough,
     "vehicle_injury_rates": breakdowns.vehicle_injury_rates,
     "top_factor_groups_per_borough": breakdowns.top_factor_groups_per_borough,
+    "severity_cube": breakdowns.severity_cube,
+    "danger_zones": places.danger_zones,
+    "secondary_collisions": places.secondary_collisions,
     "raw_profile": audits.raw_profile,
+    "street_spellings": audits.street_spellings,
     "profile_scoped": audits.profile_scoped,
     "repeated_reports": audits.repeated_reports,
     "invalid_dates": audits.invalid_dates,
@@ -68,12 +72,14 @@ JOBS = {
     "logistic_evaluation": modeling.logistic_evaluation,
     "logistic_predictions": modeling.logistic_predictions,
     "logistic_coefficients": modeling.logistic_coefficients,
+    "penalty_selection": modeling.penalty_selection,
     "next_year_evaluation": modeling.next_year_evaluation,
     "score_current_incidents": modeling.score_current_incidents,
     "current_crashes": amendments.current_crashes,
     "current_clean_incidents": amendments.current_clean_incidents,
     "current_severity_counts": amendments.current_severity_counts,
     "severity_changes": amendments.severity_changes,
+    "severity_as_known": amendments.severity_as_known,
     "update_history": amendments.update_history,
     "update_lateness": amendments.update_lateness,
     "report_versions": amendments.report_versions,

@@ -10,25 +10,27 @@ training rows and settings, and reloaded by later jobs with the same ones.
 
 from __future__ import annotations
 
-import uuid
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsight.operators import features as feat
-from roadsight.operators.evaluation import binary_metrics, confusion_matrix
+from roadsight.operators.evaluation import binary_metrics, confusion_matrix, roc_area
 from roadsight.operators import models as mdl
 from roadsight.operators.sampling import assign_parts
 from roadsight.operators.sampling import class_weights as inverse_frequency_weights
 from roadsight.operators.stats import chi_square, independence
 from roadsight.plans import study
-from roadsight.sources.sinks import output_dir, workspace_dir, write_and_read
+from roadsight.sources.sinks import materialized, output_dir, write_and_read
 
 # The study's feature layout: borough indicators, fractional hour, clock hour,
 # then month, factor group and vehicle group indicators; degree-3 expansion.
@@ -55,11 +57,6 @@ LOGISTIC_THRESHOLD = 0.48
 METRIC_COLUMNS = ["tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1"]
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written to a new table in the workspace, with its lineage cut."""
-    return write_and_read(df, f"{workspace_dir(df.sparkSession)}/roadsight/steps/{uuid.uuid4().hex}")
-
-
 def weighted_rows(spark: SparkSession, source: str, reports: DataFrame | None = None) -> DataFrame:
     """The weighted clean table of ``source`` (or of ``reports``), lazily."""
     return study.weighted(study.clean(study.load_inputs(spark, source, reports)))
@@ -137,9 +134,9 @@ class Trained:
     test: DataFrame
 
 
-def _signature(rows: DataFrame) -> str:
+def _signature(rows: DataFrame, penalty: float) -> str:
     """A short fingerprint of training rows and of all settings of the features and models."""
-    settings = (SPEC, TREE_DEPTH, TREE_BINS, SPLIT_SEED, LOGISTIC_REG, LOGISTIC_ITERATIONS, LOGISTIC_TOLERANCE, LOGISTIC_THRESHOLD)
+    settings = (SPEC, TREE_DEPTH, TREE_BINS, SPLIT_SEED, penalty, LOGISTIC_ITERATIONS, LOGISTIC_TOLERANCE, LOGISTIC_THRESHOLD)
     cols = ["collision_id", "level_index", "weight"] + CATEGORICAL + SPEC.numeric
     hashed = F.xxhash64(*cols).cast("decimal(38,0)")
     row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("h")).collect()[0]
@@ -167,15 +164,32 @@ def grouped_rows(rows: DataFrame) -> DataFrame:
     return groups.sortWithinPartitions(*keys)
 
 
+def _fit_logistic(encoded: DataFrame, penalty: float) -> LogisticRegressionModel:
+    """The study's logistic model on grouped, encoded rows."""
+    return mdl.fit_logistic(
+        encoded,
+        "expanded_features",
+        "level_index",
+        "weight",
+        penalty,
+        LOGISTIC_ITERATIONS,
+        LOGISTIC_TOLERANCE,
+        LOGISTIC_THRESHOLD,
+    )
+
+
 def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
     """Fit (or reload) the ``kind`` pipeline on the training part of a materialised weighted table."""
     parts = split_parts(weighted)
     return fitted(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test"), kind, model_root)
 
 
-def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str) -> Trained:
-    """Fit (or reload) the ``kind`` pipeline on materialised training rows; test rows are only passed on."""
-    path = f"{model_root}/{kind}-{_signature(train)}"
+def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str, penalty: float = LOGISTIC_REG) -> Trained:
+    """Fit (or reload) the ``kind`` pipeline on materialised training rows; test rows are only passed on.
+
+    ``penalty`` is the logistic model's L2 penalty.
+    """
+    path = f"{model_root}/{kind}-{_signature(train, penalty)}"
     try:
         return Trained(PipelineModel.load(path), path, train, test)
     except (Py4JJavaError, AnalysisException) as missing:  # not saved yet, or an incomplete earlier save
@@ -193,16 +207,7 @@ def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str) -> Tra
             used.transform(encoded), "tree_features", "level_index", TREE_DEPTH, TREE_BINS, SPLIT_SEED, weight="reports"
         )
     elif kind == "logistic":
-        model = mdl.fit_logistic(
-            encoded,
-            "expanded_features",
-            "level_index",
-            "weight",
-            LOGISTIC_REG,
-            LOGISTIC_ITERATIONS,
-            LOGISTIC_TOLERANCE,
-            LOGISTIC_THRESHOLD,
-        )
+        model = _fit_logistic(encoded, penalty)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     pipeline = PipelineModel(stages=list(stages.stages) + extra + [model])
@@ -286,6 +291,47 @@ def next_year_evaluation(spark: SparkSession, source: str, train_year: int = 202
     return results[0].union(results[1]).select("model", *sizes, *METRIC_COLUMNS)
 
 
+PENALTIES = (0.01, 0.1, 1.0, 10.0)
+
+
+def injury_area(model: PipelineModel, grouped: DataFrame) -> float | None:
+    """The area under the ROC curve of a model's probability of injury over `grouped_rows`."""
+    scored = model.transform(grouped).withColumn("score", mdl.positive_probability("probability"))
+    return roc_area(scored, "level_index", "score", weight="reports")
+
+
+def penalty_selection(spark: SparkSession, source: str, penalties: tuple[float, ...] = PENALTIES, folds: int = 3) -> DataFrame:
+    """Choose the logistic model's penalty by cross-validation on the training rows, then test the choice once.
+
+    One row per penalty with its mean area under the ROC curve over the folds, of equal ones the larger
+    penalty is chosen. The features are coded anew for each fold. The chosen model, fitted on all
+    training rows, is saved in the workspace like those of the other jobs.
+    """
+    parts = split_parts(materialized(weighted_rows(spark, source)))
+    train, test = (parts.where(F.col("part") == part).drop("part") for part in ("train", "test"))
+    fold = F.pmod(F.xxhash64("collision_id", F.lit(SPLIT_SEED + 1)), F.lit(folds))
+    areas: dict[float, list[float]] = {penalty: [] for penalty in penalties}
+    for held_out in range(folds):
+        learned, scored = train.where(fold != held_out), train.where(fold == held_out)
+        stages = feat.fit_feature_stages(learned, SPEC)
+        encoded = stages.transform(materialized(grouped_rows(learned))).persist(StorageLevel.MEMORY_AND_DISK)
+        grouped = materialized(grouped_rows(scored))
+
+        def area(penalty: float, stages=stages, encoded=encoded, grouped=grouped) -> float | None:
+            return injury_area(PipelineModel([*stages.stages, _fit_logistic(encoded, penalty)]), grouped)
+
+        # a fit is a long row of small jobs, so those of different penalties run side by side
+        with ThreadPoolExecutor(len(penalties)) as pool:
+            for penalty, found in zip(penalties, pool.map(area, penalties), strict=True):
+                areas[penalty] += [] if found is None else [found]
+        encoded.unpersist()
+    means = {penalty: sum(found) / len(found) if found else None for penalty, found in areas.items()}
+    chosen = max(penalties, key=lambda penalty: (means[penalty] or 0.0, penalty))
+    best = fitted(train, test, "logistic", output_dir(spark, source, "models"), chosen)
+    rows = [(penalty, means[penalty], penalty == chosen, injury_area(best.model, grouped_rows(test)) if penalty == chosen else None) for penalty in penalties]
+    return spark.createDataFrame(rows, "penalty double, mean_auc double, chosen boolean, test_auc double")
+
+
 def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """Coefficient of every expanded slot (slot 0 upward) and the intercept (slot -1)."""
     t = trained(spark, source, "logistic")
