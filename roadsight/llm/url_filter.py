@@ -1,8 +1,8 @@
 """Verdicts on URLs from rules and from a list of blocked URLs.
 
-Rules and listed URLs are reduced to keys. A blocked Bloom filter of all keys, in which
-every key sets its bits in one 64-bit word, passes the few URLs that may be known; an
-exact hash join with the keys' texts removes its false positives.
+A blocked Bloom filter of all listed URLs, in which every one sets its bits in one 64-bit
+word, passes the few URLs that may be listed; an exact hash join with the list removes its
+false positives. The rules are few and travel to every task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsight.operators.lookup import bounded_broadcast
+
 MOST_BLOCKS = 1 << 20  # 8 MB; a longer list makes the filter less selective, never wrong
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
@@ -70,6 +72,27 @@ def may_contain(key: Column, words: np.ndarray) -> Column:
     return test(key)
 
 
+def _matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The longest rule that fits each address (url, host, path): url, best (length, rule, verdict)."""
+    lengths = F.array(*[F.lit(row[0]) for row in rules.select(F.length("path")).distinct().collect()]).cast("array<int>")
+    labels = F.split("host", r"\.")
+    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))
+    paths = F.array_distinct(F.transform(lengths, lambda length: F.substring(F.col("path"), F.lit(1), length)))
+    asked = addresses.select("url", "path", F.explode(hosts).alias("host"))
+    asked = asked.select("url", "host", F.explode(paths).alias("path"))
+    name = F.concat("host", "path")
+    best = F.max(F.struct(F.length(name).alias("length"), name.alias("rule"), "verdict")).alias("best")
+    return asked.join(bounded_broadcast(rules.select("host", "path", "verdict")), ["host", "path"]).groupBy("url").agg(best)
+
+
+def _listed(addresses: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Those addresses whose canonical form is that of a URL in `blocked`."""
+    listed = blocked.select(canonical_url(F.col("url")).alias("canonical")).where("canonical <> ''").distinct()
+    keys = bloom_filter(listed.select(F.xxhash64("canonical").alias("key")))
+    asked = addresses.select("url", canonical_url(F.col("url")).alias("canonical"))
+    return asked.where(may_contain(F.xxhash64("canonical"), keys)).join(listed, "canonical").select("url", F.lit(True).alias("listed"))
+
+
 def url_verdicts(pages: DataFrame, rules: DataFrame, blocked: DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:
     """Judge every URL.
 
@@ -79,39 +102,12 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, blocked: DataFrame, key: st
     its canonical form is that of one in `blocked` (a column `url`), else allowed.
     Returns a row per page: key, host, path, rule (host and path, or null), verdict and
     listed. A null URL, or one without `://`, has an empty host and path and is allowed.
+    Repeated pages keep their own rows; each different URL is judged once.
     """
-    known = rules.select("host", "path", "verdict", F.lit(False).alias("listed")).union(
-        blocked.select(canonical_url(F.col("url")).alias("host"), F.lit(""), F.lit("block"), F.lit(True)).where("host <> ''").distinct()
-    )
-    known = known.withColumn("key", F.xxhash64("host", "path", "listed"))
-    lengths = sorted(row[0] for row in rules.select(F.length("path")).distinct().collect())
-
     addresses = pages.select(F.col(url).alias("url")).where("url like '%://%'").distinct()
     addresses = addresses.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda at: F.array_join(F.slice(labels, at, F.size(labels)), ".")
-    )
-    lengths = F.array(*[F.lit(length) for length in lengths])
-    prefixes = F.array_distinct(F.transform(lengths, lambda length: F.substring(F.col("path"), F.lit(1), length)))
-    addresses = addresses.select("url", suffixes.alias("hosts"), prefixes.alias("paths"))
-    asked = F.flatten(
-        F.transform(
-            "hosts",
-            lambda host: F.transform(
-                "paths", lambda path: F.struct(host.alias("host"), path.alias("path"), F.lit(False).alias("listed"))
-            ),
-        )
-    )
-    whole = F.struct(canonical_url(F.col("url")).alias("host"), F.lit("").alias("path"), F.lit(True).alias("listed"))
-    asked = addresses.select("url", F.explode(F.concat(asked, F.array(whole))).alias("asked"))
-    asked = asked.select("url", "asked.*").withColumn("key", F.xxhash64("host", "path", "listed"))
-    hits = asked.where(may_contain(F.col("key"), bloom_filter(known))).join(known, ["key", "host", "path", "listed"])
-    name = F.concat("host", "path")
-    rule = F.max(F.when(~F.col("listed"), F.struct(F.length(name).alias("length"), name.alias("rule"), "verdict")))
-    hits = hits.groupBy("url").agg(rule.alias("best"), F.max("listed").alias("listed"))
-
-    judged = pages.select(F.col(key).alias("page"), F.col(url).alias("url")).join(hits, "url", "left")
+    judged = pages.select(F.col(key).alias("page"), F.col(url).alias("url"))
+    judged = judged.join(_matching_rules(addresses, rules), "url", "left").join(_listed(addresses, blocked), "url", "left")
     listed = F.coalesce("listed", F.lit(False))
     return judged.select(
         F.col("page").alias(key),
