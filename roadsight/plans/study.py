@@ -16,7 +16,6 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadsight.functions import (
     bin_ranges,
@@ -30,7 +29,7 @@ from roadsight.functions import (
     severity_level,
 )
 from roadsight.functions.grading import NO_INJURY
-from roadsight.operators.cleaning import drop_incomplete, fill_missing, filter_year, one_per_key
+from roadsight.operators.cleaning import drop_incomplete, fill_missing, filter_year, one_per_key, select_columns
 from roadsight.operators.lookup import lookup_exact, ordered_rules
 from roadsight.operators.sampling import attach_weights, class_weights
 from roadsight.sources.readers import read_table
@@ -113,7 +112,7 @@ def load_inputs(spark: SparkSession, source: str, reports: DataFrame | None = No
 
 def study_columns(crashes: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     """The seven study columns and the report key, renamed, with the date still as text."""
-    return crashes.select(*[F.col(src).alias(dst) for src, dst in config.columns.items()])
+    return select_columns(crashes, config.columns)
 
 
 def dated(crashes: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
