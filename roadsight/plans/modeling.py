@@ -184,11 +184,12 @@ def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
     return fitted(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test"), kind, model_root)
 
 
-def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str, penalty: float = LOGISTIC_REG) -> Trained:
+def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str, penalty: float | None = None) -> Trained:
     """Fit (or reload) the ``kind`` pipeline on materialised training rows; test rows are only passed on.
 
-    ``penalty`` is the logistic model's L2 penalty.
+    ``penalty`` is the logistic model's L2 penalty, by default ``LOGISTIC_REG``.
     """
+    penalty = LOGISTIC_REG if penalty is None else penalty
     path = f"{model_root}/{kind}-{_signature(train, penalty)}"
     try:
         return Trained(PipelineModel.load(path), path, train, test)
