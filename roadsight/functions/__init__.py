@@ -15,11 +15,12 @@ from roadsight.functions.clock import (
 )
 from roadsight.functions.dates import DATE_PATTERN, parse_date, date_part
 from roadsight.functions.grading import binary_label, severity_level
-from roadsight.functions.recode import bin_ranges, recode_patterns, rule_order_of
+from roadsight.functions.recode import bare_name, bin_ranges, recode_patterns, rule_order_of
 
 __all__ = [
     "CLOCK_PATTERN",
     "DATE_PATTERN",
+    "bare_name",
     "bin_ranges",
     "binary_label",
     "clock_hour",

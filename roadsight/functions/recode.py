@@ -12,6 +12,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def bare_name(col: Column | str) -> Column:
+    """A name in upper case, without outer white space."""
+    return F.upper(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
+
+
 def recode_patterns(col: Column | str, rules: Sequence[tuple[str, str]], default: str | None = "other") -> Column:
     """Category of the first rule whose substring occurs in the text, ignoring case.
 

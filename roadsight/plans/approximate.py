@@ -7,13 +7,20 @@ as fixed-size partial aggregates.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsight.functions.positions import has_position, rounded_degrees
 from roadsight.operators.cleaning import exclude_value, one_per_key
-from roadsight.operators.profiling import approx_distinct_profile as distinct_sketches
+from roadsight.operators.profiling import approx_distinct_profile as distinct_profile
+from roadsight.operators.sketches import distinct_sketches, estimates, joined_ranges
 from roadsight.plans import study
+from roadsight.plans.places import COORDINATES
 from roadsight.sources.readers import read_table
+from roadsight.sources.sinks import output_dir, write_and_read
 
 # Relative standard deviation of the HyperLogLog++ estimates.
 DISTINCT_RSD = 0.01
@@ -23,7 +30,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_profile(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct non-NULL values of every raw report column, in one pass."""
-    return distinct_sketches(read_table(spark, source, "crashes"), rsd=DISTINCT_RSD)
+    return distinct_profile(read_table(spark, source, "crashes"), rsd=DISTINCT_RSD)
 
 
 def approx_clock_quartiles(spark: SparkSession, source: str) -> DataFrame:
@@ -79,3 +86,26 @@ def approx_borough_severity(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.approx_count_distinct("collision_id", DISTINCT_RSD).alias("count_estimate"))
         .orderBy(F.col("count_estimate").desc(), "borough", "severity_level")
     )
+
+
+def daily_sketches(
+    spark: SparkSession, source: str, lengths: tuple[int, ...] = (7, 28, 365), config: study.StudyConfig = study.DEFAULT
+) -> DataFrame:
+    """Estimated number of different places with collisions in the days up to each day of the study year.
+
+    A place is a map cell of a thousandth of a degree. A small summary of the places of every day, of all
+    years, is written to the table `daily_places` in the workspace; the ranges are answered from it alone.
+    """
+    every_year = replace(study.every_year(config), columns=config.columns | {name: name for name in COORDINATES})
+    reports = study.clean_copies(study.load_inputs(spark, source), every_year).where(has_position(*COORDINATES))
+    daily = distinct_sketches(reports.withColumnRenamed("crash_date", "day"), ["day"], [rounded_degrees(name, 3) for name in COORDINATES])
+    sketches, covered = write_and_read(daily, output_dir(spark, source, "daily_places")), 1
+
+    first, last = (F.make_date(F.lit(config.year), F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+    year = spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    answers = []
+    for days in sorted(lengths):
+        sketches, covered = joined_ranges(sketches, "day", covered, days), days
+        found = year.join(estimates(sketches, ["day"], "places_estimate"), "day", "left")
+        answers.append(found.select("day", F.lit(days).alias("days"), F.coalesce("places_estimate", F.lit(0)).alias("places_estimate")))
+    return reduce(DataFrame.union, answers)

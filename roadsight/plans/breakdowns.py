@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadsight.functions import recode_patterns
+from roadsight.functions import bare_name, recode_patterns
 from roadsight.functions.grading import MODERATE, NO_INJURY, SERIOUS
 from roadsight.functions.positions import is_known_position, rounded_degrees
 from roadsight.operators.cleaning import exclude_value
@@ -240,9 +240,8 @@ def street_hotspots(spark: SparkSession, source: str, config: study.StudyConfig
     Case and outer white space of street names don't count; reports without a street are left out.
     """
     rows = _with_report_columns(spark, source, config, ["borough", "injured", "killed"], ["on_street_name"])
-    street = F.upper(F.regexp_replace("on_street_name", r"^\s+|\s+$", ""))
     streets = (
-        rows.withColumn("street", street)
+        rows.withColumn("street", bare_name("on_street_name"))
         .where(F.col("street") != "")
         .groupBy("borough", "street")
         .agg(

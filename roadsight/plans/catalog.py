@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 from roadsight.plans import amendments, approximate, audits, boroughs, breakdowns, collision_study, loading, modeling, places, yearly
-from roadsight.streaming import clean_stream, current_stream, severity_stream, update_stream
+from roadsight.streaming import alert_stream, arrival_stream, clean_stream, current_stream, severity_stream, update_stream
 
 JOBS = {
     "scoped_incidents": breakdowns.scoped_incidents,
@@ -91,10 +91,13 @@ JOBS = {
     "approx_clock_quartiles": approximate.approx_clock_quartiles,
     "approx_top_vehicle_texts": approximate.approx_top_vehicle_texts,
     "approx_borough_severity": approximate.approx_borough_severity,
+    "daily_sketches": approximate.daily_sketches,
     "collision_study": collision_study.collision_study,
     "streaming_clean_incidents": clean_stream.streaming_clean_incidents,
     "streaming_severity_counts": severity_stream.streaming_severity_counts,
     "streaming_current_crashes": current_stream.streaming_current_crashes,
+    "hourly_arrivals": arrival_stream.hourly_arrivals,
+    "street_alerts": alert_stream.street_alerts,
     "daily_update_counts": update_stream.daily_update_counts,
 }
 

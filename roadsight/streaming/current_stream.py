@@ -1,8 +1,8 @@
 """Apply the amendment feed as a stream of upserts and deletes to the current reports table.
 
-The table is kept as the original reports plus one folder of changes per
-micro-batch. A batch writes only its own winning changes, so its cost follows
-the batch and not the table; reading merges the changes into the reports.
+A batch writes only its own winning changes, so its cost follows the batch and
+not the table. Reading merges the changes into the reports, and each run ends by
+writing the merged table.
 """
 
 from __future__ import annotations
@@ -11,41 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadsight.operators.merge import latest_changes
 from roadsight.plans.amendments import WIN_ORDER, merge_feed
+from roadsight.sources.batches import read_batches, write_batch
 from roadsight.sources.readers import read_table
 from roadsight.sources.schemas import CRASH_UPDATES_SCHEMA
-from roadsight.sources.sinks import write_table
-from roadsight.sources.streams import committed_versions, stream_table
+from roadsight.sources.sinks import output_dir, write_and_read
+from roadsight.sources.streams import stream_table
 from roadsight.streaming.common import run_until_caught_up, stream_dirs
 
 MAX_FILES_PER_TRIGGER = 4
 
 
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """The latest change of every report, deletes included."""
+    values = [c for c in CRASH_UPDATES_SCHEMA.fieldNames() if c != "collision_id"]
+    return latest_changes(changes, "collision_id", values, WIN_ORDER)
+
+
 def write_changes(batch: DataFrame, table: str, epoch: int) -> None:
     """Add a batch's upserts and deletes to the table; a replayed batch replaces its own folder."""
-    values = [c for c in CRASH_UPDATES_SCHEMA.fieldNames() if c != "collision_id"]
-    write_table(latest_changes(batch, "collision_id", values, WIN_ORDER), f"{table}/{epoch}")
+    write_batch(winning_changes(batch), table, epoch, winning_changes)
 
 
 def current_view(crashes: DataFrame, table: str) -> DataFrame:
     """The reports after all committed changes.
 
-    Deletes stay in their batch's folder, so an older amendment arriving
+    Deletes stay among the changes, so an older amendment arriving
     later cannot bring a report back.
     """
-    spark = crashes.sparkSession
-    folders = [f"{table}/{epoch}" for epoch in committed_versions(spark, table)]
-    reader = spark.read.schema(CRASH_UPDATES_SCHEMA)
-    changes = reader.parquet(*folders) if folders else spark.createDataFrame([], CRASH_UPDATES_SCHEMA)
-    return merge_feed(crashes, changes)
+    return merge_feed(crashes, read_batches(crashes.sparkSession, table, CRASH_UPDATES_SCHEMA))
 
 
 def streaming_current_crashes(spark: SparkSession, source: str) -> DataFrame:
-    """Upsert and delete each micro-batch of the feed into the current reports table; return it.
+    """Upsert and delete each micro-batch of the feed into the current reports; write and return their table.
 
     Restarts neither lose nor repeat updates, and readers only see committed batches.
     """
-    table, checkpoint = stream_dirs(spark, source, "current_crashes")
+    table, checkpoint = stream_dirs(spark, source, "current_reports")
     feed = stream_table(spark, source, "crash_updates", max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     writer = feed.writeStream.foreachBatch(lambda batch, epoch: write_changes(batch, table, epoch))
     run_until_caught_up(writer, checkpoint)
-    return current_view(read_table(spark, source, "crashes"), table)
+    current = current_view(read_table(spark, source, "crashes"), table)
+    return write_and_read(current, output_dir(spark, source, "streams", "current_reports", "current"))

@@ -102,7 +102,7 @@ def test_streamed_feed_equals_the_batch_merge(spark, tmp_path):
 def test_stream_goes_on_after_a_restart_and_writes_only_new_changes(spark, tmp_path):
     read_table(spark, sf("sf0.001"), "crashes").write.parquet(f"{tmp_path}/crashes.parquet")
     parts = read_table(spark, sf("sf0.001"), "crash_updates").randomSplit([0.7, 0.3], seed=3)
-    table, _ = stream_dirs(spark, str(tmp_path), "current_crashes")
+    table, _ = stream_dirs(spark, str(tmp_path), "current_reports")
     for part in parts:
         part.repartition(6).write.mode("append").parquet(f"{tmp_path}/crash_updates.parquet")
         streamed = current_stream.streaming_current_crashes(spark, str(tmp_path))
