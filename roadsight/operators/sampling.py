@@ -67,3 +67,27 @@ def train_test_split(
         return train, test
     draw = split_draw(key, seed)
     return df.where(draw < F.lit(fraction)), df.where(draw >= F.lit(fraction))
+
+
+def numbered(df: DataFrame, key: str, seed: int, number: str) -> DataFrame:
+    """Add ``number``: 0, 1, 2, ... in a random order that the key and the seed fix.
+
+    Rows are numbered within 4,096 slices of the order, so no task sorts them all.
+    """
+    df = df.withColumn("__order", F.xxhash64(F.lit(seed), key)).withColumn("__slice", F.shiftright("__order", 52))
+    slices = df.groupBy("__slice").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__slice")) - F.col("__n")
+    starts = F.broadcast(slices.select("__slice", before.alias("__start")))
+    within = F.row_number().over(Window.partitionBy("__slice").orderBy("__order", key)) - 1
+    placed = df.withColumn("__within", within).join(starts, "__slice")
+    return placed.withColumn(number, F.col("__start") + F.col("__within")).drop("__order", "__slice", "__within", "__start")
+
+
+def dealt_out(df: DataFrame, key: str, columns: list[str], seed: int) -> DataFrame:
+    """``df`` with the values of ``columns``, kept together, dealt out at random over all rows.
+
+    Every value occurs as often as before. ``key`` must be unique.
+    """
+    given = numbered(df.select(key, *columns), key, seed, "__place").drop(key)
+    taken = numbered(df.drop(*columns), key, seed + 1, "__place")
+    return taken.join(given, "__place").select(*df.columns)

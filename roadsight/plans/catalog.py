@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from roadsight.plans import amendments, approximate, audits, boroughs, breakdowns, collision_study, loading, modeling, places, yearly
+from roadsight.plans import amendments, approximate, audits, boroughs, breakdowns, collision_study, influences, loading, modeling, places, yearly
 from roadsight.streaming import alert_stream, arrival_stream, clean_stream, current_stream, severity_stream, update_stream
 
 JOBS = {
@@ -73,6 +73,8 @@ JOBS = {
     "logistic_predictions": modeling.logistic_predictions,
     "logistic_coefficients": modeling.logistic_coefficients,
     "penalty_selection": modeling.penalty_selection,
+    "feature_importance": influences.feature_importance,
+    "injury_odds": influences.injury_odds,
     "next_year_evaluation": modeling.next_year_evaluation,
     "score_current_incidents": modeling.score_current_incidents,
     "current_crashes": amendments.current_crashes,
