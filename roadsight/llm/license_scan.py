@@ -7,7 +7,7 @@ notice with at most k errors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import regex
@@ -83,24 +83,25 @@ _RESULT = (
 )
 
 
-def licenses_in(text: Column) -> Column:
+def licenses_in(text: Column, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES) -> Column:
     """For each whole text its number of words, the places of all phrases, and all notices found.
 
+    `phrases` and `notices` map words in lower case, joined by single blanks, to the label of their licence.
     A notice comes with the word it begins in, its edits, its likeness (1 without edits) and
     the words found. Null and empty texts have no words and no places.
     """
 
     @F.arrow_udf(_RESULT)
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        notices = [Notice(*one) for one in NOTICES.items()]
+        sought = [Notice(*one) for one in notices.items()]
         for texts in columns:
             rows = []
             for body in utf8(texts):
                 words = words_of(body)
                 joined = b" ".join(words)
-                phrases = [
+                named = [
                     {"label": label, "word": word}
-                    for phrase, label in PHRASES.items()
+                    for phrase, label in phrases.items()
                     for word in phrase_places(joined, phrase.encode())
                 ]
                 found = [
@@ -111,10 +112,10 @@ def licenses_in(text: Column) -> Column:
                         "likeness": 1 - edits / len(notice.text),
                         "found": joined[start:end].decode(errors="replace"),
                     }
-                    for notice in notices
+                    for notice in sought
                     for start, end, edits in notice.spans(joined)
                 ]
-                rows.append({"words": len(words), "phrases": phrases, "notices": found})
+                rows.append({"words": len(words), "phrases": named, "notices": found})
             yield pa.array(rows, _ARROW)
 
     return scan(text)
