@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsight.functions.positions import hundredths
 from roadsight.operators.cleaning import exclude_value
 from roadsight.operators.lookup import bounded_broadcast
 from roadsight.operators.profiling import contingency
@@ -15,12 +16,6 @@ from roadsight.sources.sinks import materialized, output_dir, write_and_read, wr
 BOROUGHS = ("BRONX", "BROOKLYN", "MANHATTAN", "QUEENS", "STATEN ISLAND")
 
 
-def _hundredths(degrees: str) -> Column:
-    """A coordinate with two decimals, rounded as it prints; NULL when it is missing, 0 or not finite."""
-    exact = F.col(degrees).cast("string").try_cast("decimal(38,18)")
-    return F.when(F.col(degrees) != 0, F.round(exact, 2).cast("decimal(20,2)"))
-
-
 def _commonest(reports: DataFrame, place: list[str], name: str) -> DataFrame:
     """The commonest borough of the reports at each place, ties to the first by alphabet."""
     known = reports.where(F.col("own").isNotNull()).dropna(subset=place)
@@ -41,8 +36,8 @@ def recovered_boroughs(spark: SparkSession, source: str, config: study.StudyConf
         "collision_id",
         F.when(text.isin(*BOROUGHS), text).alias("own"),
         F.when(F.col("zip_code").rlike(r"\S"), F.col("zip_code")).alias("zip"),
-        _hundredths("latitude").alias("north"),
-        _hundredths("longitude").alias("east"),
+        hundredths("latitude").alias("north"),
+        hundredths("longitude").alias("east"),
     )
     reports = materialized(reports)
     by_zip = materialized(_commonest(reports, ["zip"], "of_zip"))

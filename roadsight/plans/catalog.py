@@ -75,6 +75,7 @@ JOBS = {
     "penalty_selection": modeling.penalty_selection,
     "feature_importance": influences.feature_importance,
     "injury_odds": influences.injury_odds,
+    "location_history_evaluation": influences.location_history_evaluation,
     "next_year_evaluation": modeling.next_year_evaluation,
     "score_current_incidents": modeling.score_current_incidents,
     "current_crashes": amendments.current_crashes,

@@ -134,10 +134,10 @@ class Trained:
     test: DataFrame
 
 
-def _signature(rows: DataFrame, penalty: float) -> str:
+def _signature(rows: DataFrame, penalty: float, spec: feat.FeatureSpec) -> str:
     """A short fingerprint of training rows and of all settings of the features and models."""
-    settings = (SPEC, TREE_DEPTH, TREE_BINS, SPLIT_SEED, penalty, LOGISTIC_ITERATIONS, LOGISTIC_TOLERANCE, LOGISTIC_THRESHOLD)
-    cols = ["collision_id", "level_index", "weight"] + CATEGORICAL + SPEC.numeric
+    settings = (spec, TREE_DEPTH, TREE_BINS, SPLIT_SEED, penalty, LOGISTIC_ITERATIONS, LOGISTIC_TOLERANCE, LOGISTIC_THRESHOLD)
+    cols = ["collision_id", "level_index", "weight"] + spec.categorical + spec.numeric
     hashed = F.xxhash64(*cols).cast("decimal(38,0)")
     row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("h")).collect()[0]
     return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFF:012x}-{zlib.crc32(repr(settings).encode()):08x}"
@@ -153,13 +153,13 @@ def trained(spark: SparkSession, source: str, kind: str, reports: DataFrame | No
     return trained_on(weighted, kind, output_dir(spark, source, "models"))
 
 
-def grouped_rows(rows: DataFrame) -> DataFrame:
+def grouped_rows(rows: DataFrame, spec: feat.FeatureSpec = SPEC) -> DataFrame:
     """Rows with equal label and features as one, with their number ``reports`` and summed ``weight``.
 
     Both classifiers learn the same from it, but the rows they hold are bounded by the
     combinations of features that occur. Sorted, so that a rerun draws the same split candidates.
     """
-    keys = ["level_index", *CATEGORICAL, *SPEC.numeric]
+    keys = ["level_index", *spec.categorical, *spec.numeric]
     groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"), F.sum("weight").alias("weight"))
     return groups.sortWithinPartitions(*keys)
 
@@ -184,20 +184,22 @@ def trained_on(weighted: DataFrame, kind: str, model_root: str) -> Trained:
     return fitted(parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test"), kind, model_root)
 
 
-def fitted(train: DataFrame, test: DataFrame, kind: str, model_root: str, penalty: float | None = None) -> Trained:
+def fitted(
+    train: DataFrame, test: DataFrame, kind: str, model_root: str, penalty: float | None = None, spec: feat.FeatureSpec = SPEC
+) -> Trained:
     """Fit (or reload) the ``kind`` pipeline on materialised training rows; test rows are only passed on.
 
     ``penalty`` is the logistic model's L2 penalty, by default ``LOGISTIC_REG``.
     """
     penalty = LOGISTIC_REG if penalty is None else penalty
-    path = f"{model_root}/{kind}-{_signature(train, penalty)}"
+    path = f"{model_root}/{kind}-{_signature(train, penalty, spec)}"
     try:
         return Trained(PipelineModel.load(path), path, train, test)
     except (Py4JJavaError, AnalysisException) as missing:  # not saved yet, or an incomplete earlier save
         if "does not exist" not in str(missing):
             raise
-    stages = feat.fit_feature_stages(train, SPEC)
-    encoded = stages.transform(materialized(grouped_rows(train)))
+    stages = feat.fit_feature_stages(train, spec)
+    encoded = stages.transform(materialized(grouped_rows(train, spec)))
     extra = []
     if kind == "tree":
         # Slots that are zero on every training row offer no split candidate, so the

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadsight.operators.sampling import dealt_out, numbered
-from roadsight.plans import influences, study
+from roadsight.plans import influences, modeling, study
 from tests.conftest import sf
 
 
@@ -65,3 +67,24 @@ def test_odds_that_the_data_do_not_determine(spark):
     endless = [("a", "1", 5, 0), ("a", "2", 5, 2), ("b", "1", 4, 2), ("b", "2", 6, 6)]
     for rows in (together, endless):
         assert influences._odds_ratios(spark.createDataFrame(rows, columns), [("borough", "b"), ("month", "2")]) == {}
+
+
+def test_history_counts_only_earlier_days_of_the_cell(spark):
+    dice, start = random.Random(3), date(2021, 6, 1)
+    places = [(40.7, -73.9), (40.7049, -73.9049), (40.71, -73.9), (None, -73.9), (0.0, 0.0), (float("nan"), 1.0)]
+    rows = [(i, start + timedelta(days=dice.randrange(40)), dice.randint(0, 1), *dice.choice(places)) for i in range(300)]
+    reports = spark.createDataFrame(rows, "collision_id long, crash_date date, level_index int, latitude double, longitude double")
+    found = {r["collision_id"]: (r["earlier_collisions"], r["earlier_injuries"]) for r in influences.with_history(reports, 10).collect()}
+    cells = {place: number // 2 if number < 3 else None for number, place in enumerate(places)}  # the first two share a cell
+    for i, day, _, north, east in rows:
+        cell = cells.get((north, east))
+        earlier = [r[2] for r in rows if cell is not None and cells.get(r[3:]) == cell and 1 <= (day - r[1]).days <= 10]
+        assert found[i] == (len(earlier), sum(earlier))
+
+
+def test_the_study_alone_scores_as_before(spark):
+    alone, both = influences.location_history_evaluation(spark, sf("sf0.001")).collect()
+    (before,) = modeling.next_year_evaluation(spark, sf("sf0.001")).where("model = 'logistic regression'").collect()
+    assert [alone[name] for name in before.asDict() if name != "model"] == list(before)[1:]
+    assert (alone["features"], both["features"]) == ("study", "study and history")
+    assert all(row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["test_rows"] and 0 <= row["auc"] <= 1 for row in (alone, both))
