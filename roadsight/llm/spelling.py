@@ -112,10 +112,12 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             found: list[list[np.ndarray]] = []
             for at in range(batch.num_rows):
-                sides = [batch.column(i)[at].values for i in (0, 1)]
+                same = batch.column(2)[at].as_py()
+                # shuffles read a block's words in any order, so both sides of one block must be the same list
+                sides = [batch.column(i)[at].values for i in (0, 0 if same else 1)]
                 words = [np.array(side.field("word").to_pylist()) for side in sides]
                 counts = [side.field("n").to_numpy() for side in sides]
-                rows, columns = near_pairs(*words, batch.column(2)[at].as_py())
+                rows, columns = near_pairs(*words, same)
                 if len(rows):
                     found.append([words[0][rows].astype(object), counts[0][rows], words[1][columns].astype(object), counts[1][columns]])
             if found:

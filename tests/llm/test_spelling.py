@@ -49,6 +49,19 @@ def test_variants_match_brute_force(spark, monkeypatch, block_words):
     assert found_in(spark, texts) == expected(texts)
 
 
+def test_pairs_do_not_depend_on_the_order_in_which_words_arrive(spark, monkeypatch):
+    collect = spelling.F.collect_list
+
+    @spelling.F.udf("array<struct<word string, n bigint>>")
+    def in_any_order(words):
+        return random.SystemRandom().sample(words, len(words))
+
+    monkeypatch.setattr(spelling.F, "collect_list", lambda column: in_any_order(collect(column)))
+    dice = random.Random(3)
+    texts = [" ".join("".join(dice.choices("aeo", k=6)) for _ in range(300)) for _ in range(20)]
+    assert found_in(spark, texts) == expected(texts)
+
+
 def test_forms_lead_to_a_root_over_several_steps(spark):
     chain = ["aaaaa", "aaaab", "aaabb", "aabbb", "abbbb", "bbbbb"]
     texts = [" ".join([word] * (3 << i)) for i, word in enumerate(chain)]
