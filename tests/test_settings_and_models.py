@@ -86,6 +86,14 @@ def test_repeated_training_rows_are_one_row_of_more_weight(spark):
     assert many.agg(F.sum("reports")).first()[0] == 10 * weighted.count()
 
 
+def test_training_groups_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "GROUPS_PER_TASK", 20)
+    weighted = modeling.weighted_rows(spark, sf("sf0.001"))
+    groups = modeling.dealt_groups(weighted)
+    sizes = groups.groupBy(F.spark_partition_id()).count().select(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == modeling.grouped_rows(weighted).count() > 200 and sizes[1] <= 60
+
+
 def test_independence_with_more_than_ten_thousand_values(spark):
     # Every value occurs once per outcome, so that nothing depends on anything.
     rows = spark.range(24_000).selectExpr("id div 2 as many", "cast(null as string) as nothing", "id % 2 as outcome")
