@@ -61,3 +61,10 @@ def test_every_report_gets_one_borough(spark, scale):
     ids = read_table(spark, sf(scale), "crashes").select("collision_id").distinct()
     assert found.count() == ids.count() == found.select("collision_id").distinct().count()
     assert found.where("(source = 'none') <> (borough = 'other')").count() == 0
+
+
+def test_states_of_reports_are_shuffled_once_and_counted_once(spark):
+    crashes, updates = (read_table(spark, sf("sf0.001"), name) for name in ("crashes", "crash_updates"))
+    states = amendments.report_states(crashes.union(crashes), updates.union(updates))
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert states.count() == crashes.distinct().count() + updates.distinct().count()
