@@ -114,3 +114,9 @@ def test_one_penalty_is_chosen_and_its_model_kept(spark):
     chosen = [r for r in found if r["chosen"]]
     assert len(found) == 2 and len(chosen) == 1 and chosen[0]["mean_auc"] == max(r["mean_auc"] for r in found)
     assert 0 <= chosen[0]["test_auc"] <= 1 and [r["test_auc"] for r in found if not r["chosen"]] == [None]
+
+
+def test_a_collision_looks_into_few_parts_of_space_and_time(spark):
+    spread = [(F.rand(seed) * 1_000_000).alias(name) for seed, name in enumerate(("x", "y", "z", "moment"))]
+    rows = spark.range(2000).select(*spread)
+    assert 4 < places.in_reached_parts(rows, {"x": 500, "y": 500, "z": 500, "moment": 60}).count() / 2000 < 6
