@@ -14,7 +14,7 @@ from roadsight.sources.cache import cached
 from roadsight.sources.streams import stream_table
 from roadsight.streaming.common import run_until_caught_up, stream_dirs
 
-MAX_FILES_PER_TRIGGER = 16
+MAX_BYTES_PER_TRIGGER = 1_000_000_000
 STREET = ["borough", "street"]
 STREET_DAYS = "borough string, street string, day date, collisions bigint"
 ALERTS = "borough string, street string, first_day date, last_day date, collisions bigint, batch bigint"
@@ -23,7 +23,7 @@ ALERTS = "borough string, street string, first_day date, last_day date, collisio
 def injuries_by_street(spark: SparkSession, source: str, config: study.StudyConfig = study.DEFAULT) -> DataFrame:
     """Streaming clean reports of every year with someone hurt on a named street, each once."""
     config = replace(study.every_year(config), columns=config.columns | {"on_street_name": "on_street_name"})
-    arriving = stream_table(spark, source, "crashes", max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    arriving = stream_table(spark, source, "crashes", max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
     rows = study.clean_copies(study.load_inputs(spark, source, arriving), config)
     rows = rows.where(F.col("severity_level") != config.negative_level).withColumn("street", bare_name("on_street_name"))
     return rows.where(F.col("street") != "").select("collision_id", *STREET, F.col("crash_date").alias("day")).dropDuplicates(["collision_id"])

@@ -9,7 +9,7 @@ from roadsight.sources.sinks import write_table
 from roadsight.sources.streams import stream_table
 from roadsight.streaming.common import run_until_caught_up, stream_dirs
 
-MAX_FILES_PER_TRIGGER = 16
+MAX_BYTES_PER_TRIGGER = 1_000_000_000
 
 
 def daily_update_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -19,7 +19,7 @@ def daily_update_counts(spark: SparkSession, source: str) -> DataFrame:
     there is no watermark, so no window is ever closed against late rows.
     """
     table, checkpoint = stream_dirs(spark, source, "daily_update_counts")
-    feed = stream_table(spark, source, "crash_updates", max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    feed = stream_table(spark, source, "crash_updates", max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
     counts = (
         feed.select("update_id", "change_kind", "received_at")
         .dropDuplicates(["update_id"])
