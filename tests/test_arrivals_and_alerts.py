@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -14,7 +16,8 @@ from roadsight.plans.reference import reference_sql
 from roadsight.sources.batches import folders_between, read_batches, write_batch
 from roadsight.sources.readers import read_table
 from roadsight.sources.schemas import CRASH_UPDATES_SCHEMA
-from roadsight.streaming import alert_stream, arrival_stream
+from roadsight.streaming import alert_stream, arrival_stream, severity_stream
+from roadsight.streaming.common import stream_dirs
 from tests.conftest import assert_same_rows, duck, sf
 
 
@@ -113,3 +116,13 @@ def test_places_in_ranges_of_days(spark, scale):
         first = row["day"] - timedelta(days=row["days"] - 1)
         n = con.execute("SELECT count(DISTINCT (north, east)) FROM places WHERE day BETWEEN ? AND ?", [first, row["day"]]).fetchone()[0]
         assert abs(row["places_estimate"] - n) <= (5 if n < 100 else 0.05 * n)
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    for name in ("factor_groups", "vehicle_rules"):
+        shutil.copy(f"{sf('sf0.001')}/{name}.parquet", tmp_path)
+    spark.read.parquet(f"{sf('sf0.001')}/crashes.parquet").repartition(20).write.parquet(f"{tmp_path}/crashes.parquet")
+    counts = severity_stream.streaming_severity_counts(spark, str(tmp_path))
+    assert counts.agg(F.sum("count")).first()[0] > 0
+    _, checkpoint = stream_dirs(spark, str(tmp_path), "severity_counts")
+    assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == 1
