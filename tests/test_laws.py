@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from roadsight.functions import DATE_PATTERN, parse_date
 from roadsight.operators.merge import latest_versions
 from roadsight.plans import amendments, approximate, breakdowns, modeling, study
 from roadsight.sources.readers import read_table
@@ -147,3 +148,12 @@ def test_plans_stay_in_the_jvm_and_broadcast_small_sides(spark):
     scan = _plan(breakdowns.borough_severity(spark, source))
     assert "ReadSchema: struct<collision_id:bigint,crash_date:string,crash_time:string,borough:string" in scan
     assert "zip_code" not in scan
+
+
+def test_dates_are_those_of_the_date_format(spark):
+    texts = ["1/2/2022", "01/02/2022", "13/1/2022", "0/1/2022", "00/10/2022", "2/29/2022", "2/29/2020", "2/29/0000", "1/1/0001", "02/29/1900"]
+    texts += ["12/31/9999", "2/30/2022", "1/32/2022", "1/0/2022", " 1/2/2022", "1/2/2022 ", "1/2/2022\n", "1/2/22", "2022-01-02", "", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    by_format = F.when(F.col("text").rlike(DATE_PATTERN), F.try_to_date("text", "M/d/yyyy"))
+    found = rows.select("text", F.unix_date(parse_date("text")), F.unix_date(by_format)).collect()
+    assert [row[0] for row in found if row[1] != row[2]] == [] and sum(row[1] is not None for row in found) == 6
