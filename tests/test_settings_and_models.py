@@ -159,3 +159,33 @@ def test_models_of_one_year_are_scored_on_the_whole_next_year(spark):
         assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["test_rows"]
     assert tree["tp"] + tree["fn"] == logistic["tp"] + logistic["fn"]
     assert (tree["model"], logistic["model"]) == ("decision tree", "logistic regression")
+
+
+def test_equal_features_are_scored_once(spark):
+    weighted = modeling.weighted_rows(spark, sf("sf0.001"))
+    rows = weighted.limit(50).crossJoin(spark.range(10)).withColumn("collision_id", F.col("collision_id") * 10 + F.col("id")).drop("id")
+    rows = modeling.materialized(rows)
+    scored = []
+
+    class Hours:
+        def transform(self, features):
+            scored.append(features.count())
+            return features.withColumn("prediction", F.col("crash_hour").cast("double"))
+
+    found = modeling.tree_scores(modeling.Trained(Hours(), "", rows, rows), rows)
+    expected = rows.select("collision_id", "level_index", F.col("crash_hour").alias("prediction"))
+    assert scored[0] <= 50 and found.columns == expected.columns
+    assert found.count() == rows.count() == 500 and found.exceptAll(expected).count() == 0
+
+
+def test_reports_are_cleaned_once_for_their_weights(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def grade(label):
+        seen.add(1)
+        return label
+
+    labelled = modeling.weighted_rows(spark, sf("sf0.001")).drop("weight").limit(100)
+    once = modeling.weighted_once(labelled.withColumn("level_index", F.udf(grade, "int").asNondeterministic()("level_index")))
+    assert once.agg(F.sum("weight")).first()[0] == pytest.approx(100 * once.select("level_index").distinct().count())
+    assert seen.value == 100
