@@ -188,11 +188,13 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 class FrequentWords:
     """Counts of at most half as many words as the table has places, looked up by hash.
 
-    A place holds one word; words that find theirs taken are joined like the rare ones.
+    A place holds the most frequent of its words; the others are joined like the rare ones.
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         places = 1 << int(2 * len(hashes)).bit_length()
+        order = np.argsort(-counts, kind="stable")
+        hashes, counts = hashes[order], counts[order]
         at, first = np.unique(hashes & (places - 1), return_index=True)
         self.keys, self.counts = np.zeros(places, np.int64), np.zeros(places, np.float32)
         self.keys[at], self.counts[at] = hashes[first], counts[first]

@@ -26,6 +26,7 @@ from roadsight.llm import (
     url_filter,
 )
 from roadsight.llm.components import components
+from roadsight.llm.language_model import FrequentWords
 
 #: Columns whose names operators use inside; they must not get in the way.
 CLASHING = ["id", "key", "node", "ids", "words", "place", "range", "hash", "row", "found", "language", "label"]
@@ -287,3 +288,8 @@ def test_word_order_counts_for_words_of_every_frequency(spark):
     scored = language_model.score_texts(table(spark, rows + turned), F.col("doc_id") < 1400)
     found = {row["doc_id"]: row["score"] / row["n_tokens"] for row in scored.collect()}
     assert np.mean([found[i] for i in range(1400, 1500)]) > np.mean([found[i] for i in range(2000, 2050)]) + 0.3
+
+
+def test_the_most_frequent_word_gets_a_place_that_two_words_share():
+    table = FrequentWords(np.array([3, 11]), np.array([1, 100]))
+    assert table.counts_of(np.array([11, 3]))[1].tolist() == [True, False]
