@@ -13,17 +13,14 @@ task as tables of bounded size, all others meet their counts in a join.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from roadsight.llm.neural import LogBilinear, untrained
 from roadsight.llm.scratch import keep
@@ -34,21 +31,35 @@ LEAST_COUNT = 5  # and only those that stand so often in the training documents
 CLASS_BITS = 10
 ROUNDS = 3
 STEPS_AT_ONCE = 1 << 18
+BYTES_AT_ONCE = 1 << 19
+TOKENS_COUNTED_AT_ONCE = 1 << 23
 BLOCKS = 256  # parts in which vectors are averaged
 FREQUENT_WORDS = 1 << 20  # at most so many words' counts travel to every task
 END_HASH = 1  # the hash under which ends of texts are counted
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    """Runs of anything but ASCII white space, A-Z in lower case."""
-    return text.lower().split()
+def word_hashes(texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token starts, and a 64-bit hash of it, of which the first bits are the word's class.
 
-
-def _hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word, of which the first bits are the word's class."""
-    own = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    ends = np.fromiter(map(crc32, [word[-3:] for word in words]), np.uint64, len(words))
-    return (own >> np.uint64(CLASS_BITS) | ends << np.uint64(64 - CLASS_BITS)).view(np.int64)
+    Tokens are runs of anything but ASCII white space, A-Z in lower case.
+    """
+    letters = np.frombuffer(texts.lower(), np.uint8)
+    inside = ~_WHITE[letters]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return starts, np.zeros(0, np.int64)
+    letters = letters[inside].astype(np.uint64) + np.uint64(1)
+    first = np.cumsum(lengths) - lengths
+    ends = np.zeros(len(starts), np.uint64)
+    for back in range(1, 4):
+        ends = ends << np.uint64(9) | np.where(lengths >= back, letters[first + lengths - back], np.uint64(0))
+    factors = mixed(np.arange(1, lengths.max() + 1, dtype=np.uint64))  # one for each place in a word
+    letters *= factors[np.arange(len(letters)) - np.repeat(first, lengths)]
+    own = mixed(np.add.reduceat(letters, first))
+    classes = mixed(ends) >> np.uint64(64 - CLASS_BITS) << np.uint64(64 - CLASS_BITS)
+    return starts, (own >> np.uint64(CLASS_BITS) | classes).view(np.int64)
 
 
 def classes_of(hashes: np.ndarray) -> np.ndarray:
@@ -82,9 +93,48 @@ class Vocabulary:
         return np.stack([near, far], axis=1)
 
 
-def text_hashes(text: bytes) -> np.ndarray:
-    """The hashes of a text's tokens and its end."""
-    return np.append(_hashes(tokens_of(text)), END_HASH)
+def text_hashes(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, the hashes of all tokens, with an end after each text, and their number in each text."""
+    bounds = np.cumsum([len(text) + 1 for text in texts])
+    start = 0
+    while start < len(texts):
+        done = bounds[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(bounds, done + BYTES_AT_ONCE, side="right")))
+        starts, found = word_hashes(b"\n".join(texts[start:stop]))
+        lengths = np.diff(np.searchsorted(starts, bounds[start:stop] - done), prepend=0) + 1
+        hashes = np.full(lengths.sum(), END_HASH)
+        is_word = np.ones(len(hashes), bool)
+        is_word[np.cumsum(lengths) - 1] = False
+        hashes[is_word] = found
+        yield hashes, lengths
+        start = stop
+
+
+# What tasks tell of the model's rows in one block: where they are, the size of their slopes, and how they moved.
+MESSAGE = ("block", "at", "slopes", "sizes", "places")
+KINDS = (np.uint16, np.float16, np.float16, np.uint8)
+
+
+def message(block: int, *parts: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array([block], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
+    return pa.RecordBatch.from_arrays(arrays, names=list(MESSAGE))
+
+
+def rounded(rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's largest size, and its numbers as multiples of a seventh of it, two in a byte.
+
+    Numbers are rounded up or down at random, so that their averages stay true.
+    """
+    sizes = np.maximum(np.abs(rows).max(axis=1), 1e-7).astype(np.float16)
+    places = rows * (7 / sizes.astype(np.float32))[:, None] + random.random(rows.shape, np.float32)
+    places = np.pad(np.clip(np.floor(places) + 7, 0, 14).astype(np.uint8), ((0, 0), (0, rows.shape[1] % 2)))
+    return sizes, places[:, ::2] << 4 | places[:, 1::2]
+
+
+def restored(sizes: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """The rows that were `rounded`."""
+    both = np.stack([places >> 4, places & 15], axis=2).reshape(len(places), -1)[:, :width]
+    return (both.astype(np.float32) - 7) * (sizes.astype(np.float32) / 7)[:, None]
 
 
 def fit_word_model(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> LogBilinear:
@@ -95,6 +145,8 @@ def fit_word_model(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc
     """
     spark = documents.sparkSession
     model = untrained(vocabulary.counts)
+    width = model.vectors.shape[1]
+    kinds = "block int, " + ", ".join(f"{name} binary" for name in MESSAGE[1:])
     rows = documents.select(F.col(text).alias("text"), F.pmod(F.xxhash64(key, F.lit(3)), F.lit(ROUNDS)).alias("round"))
     for now in range(ROUNDS):
         shared = spark.sparkContext.broadcast((vocabulary, model))
@@ -112,47 +164,43 @@ def fit_word_model(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc
 
             size = 0
             for batch in batches:
-                for body in utf8(batch.column(0)):
-                    waiting.append(text_hashes(body))
-                    size += len(waiting[-1])
+                for hashes, _ in text_hashes(utf8(batch.column(0))):
+                    waiting.append(hashes)
+                    size += len(hashes)
                     if size >= STEPS_AT_ONCE:
                         study()
                         size = 0
             if waiting:
                 study()
-            added = own.squares - start.squares
-            changed = np.flatnonzero(added > 0)
+            slopes = np.sqrt(own.squares - start.squares).astype(np.float16)
+            changed = np.flatnonzero(slopes > 0)
             changed = changed[np.argsort(changed % BLOCKS, kind="stable")]
             bounds = np.searchsorted(changed % BLOCKS, np.arange(BLOCKS + 1))
             for block in np.flatnonzero(np.diff(bounds)):
                 at = changed[bounds[block] : bounds[block + 1]]
-                moved = own.vectors[at] - start.vectors[at]
-                steps = np.maximum(np.abs(moved).max(axis=1), 1e-30) / 127  # one byte for each number is enough for an average
-                parts = [at.astype(np.int32), added[at], steps, np.rint(moved / steps[:, None]).astype(np.int8)]
-                arrays = [pa.array([block], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["block", "at", "added", "steps", "vectors"])
+                sizes, places = rounded(own.vectors[at] - start.vectors[at], random)  # enough for an average
+                yield message(block, (at // BLOCKS).astype(np.uint16), slopes[at], sizes, places)
 
         def average(learned: pa.Table) -> pa.Table:
-            at, added, steps, moved = (
-                np.frombuffer(b"".join(learned[name].to_pylist()), kind)
-                for name, kind in (("at", np.int32), ("added", np.float32), ("steps", np.float32), ("vectors", np.int8))
+            at, slopes, sizes, places = (
+                np.frombuffer(b"".join(learned[name].to_pylist()), kind) for name, kind in zip(MESSAGE[1:], KINDS, strict=True)
             )
-            vectors = moved.reshape(len(at), -1) * steps[:, None]
+            vectors = restored(sizes, places.reshape(len(at), -1), width)
             order = np.argsort(at, kind="stable")
-            at, added = at[order], added[order].astype(float)
+            at, added = at[order], slopes[order].astype(float) ** 2
             first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
             total, squares = np.add.reduceat(added, first), np.add.reduceat(added**2, first)
             mean = np.add.reduceat(vectors[order] * added[:, None], first) / total[:, None]
-            parts = [at[first], (squares / total).astype(np.float32), mean.astype(np.float32)]
-            arrays = [learned["block"].combine_chunks()[:1], *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
-            return pa.table(arrays, names=["block", "at", "added", "vectors"])
+            sizes = np.maximum(np.abs(mean).max(axis=1), 1e-7).astype(np.float16)
+            places = np.clip(np.rint(mean * (127 / sizes.astype(float))[:, None]), -127, 127).astype(np.int8)
+            return pa.Table.from_batches([message(learned["block"][0].as_py(), at[first], np.sqrt(squares / total).astype(np.float16), sizes, places)])
 
-        sent, kinds = "block int, at binary, added binary, steps binary, vectors binary", "block int, at binary, added binary, vectors binary"
         part = rows.where(F.coalesce("round", F.lit(0)) == now).select("text").coalesce(spark.sparkContext.defaultParallelism)
-        for row in part.mapInArrow(learn, sent).groupBy("block").applyInArrow(average, kinds).toLocalIterator():
-            at = np.frombuffer(row["at"], np.int32)
-            model.squares[at] += np.frombuffer(row["added"], np.float32)
-            model.vectors[at] += np.frombuffer(row["vectors"], np.float32).reshape(len(at), -1)
+        for row in part.mapInArrow(learn, kinds).groupBy("block").applyInArrow(average, kinds).toLocalIterator():
+            at, slopes, sizes = (np.frombuffer(row[name], kind) for name, kind in zip(MESSAGE[1:4], KINDS, strict=False))
+            at = at.astype(np.int64) * BLOCKS + row["block"]
+            model.squares[at] += slopes.astype(np.float32) ** 2
+            model.vectors[at] += np.frombuffer(row["places"], np.int8).reshape(len(at), width) * (sizes.astype(np.float32) / 127)[:, None]
         shared.destroy()
     return model
 
@@ -164,25 +212,26 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        ends = 0
+        waiting: list[np.ndarray] = []
+        size = 0
 
         def counted() -> pa.RecordBatch:
-            arrays = [pa.array(_hashes(list(counts))), pa.array(counts.values(), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(arrays, names=["hash", "count"])
+            found = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(part) for part in found], names=["hash", "count"])
 
         for batch in batches:
-            for body in utf8(batch.column(0)):
-                counts.update(tokens_of(body))
-                ends += 1
-                if len(counts) > 600_000:
+            for hashes, _ in text_hashes(utf8(batch.column(0))):
+                waiting.append(hashes)
+                size += len(hashes)
+                if size >= TOKENS_COUNTED_AT_ONCE:
                     yield counted()
-        yield counted()
-        yield pa.RecordBatch.from_arrays([pa.array([END_HASH]), pa.array([ends])], names=["hash", "count"])
+                    size = 0
+        if waiting:
+            yield counted()
 
     counts = documents.select(text).mapInArrow(count, "hash long, count long")
-    return counts.groupBy("hash").agg(F.sum("count").alias("count")).where("count > 0")
+    return counts.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
 class FrequentWords:
@@ -265,11 +314,9 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
         frequent, vocabulary, model, unseen = table.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            texts = utf8(batch.column(1))
-            for start in range(0, len(texts), 128):
-                hashes = [text_hashes(one) for one in texts[start : start + 128]]
-                lengths = np.array([len(one) for one in hashes])
-                starts, hashes = np.cumsum(lengths) - lengths, np.concatenate(hashes)
+            start = 0
+            for hashes, lengths in text_hashes(utf8(batch.column(1))):
+                starts = np.cumsum(lengths) - lengths
                 found, held = frequent.counts_of(hashes)
                 symbols, own = vocabulary.symbols(hashes)
                 logs = model.log_probabilities(vocabulary.contexts(symbols), symbols) / math.log(10)
@@ -289,6 +336,7 @@ def score_texts(documents: DataFrame, training: Column, key: str = "doc_id", tex
                     pa.array(np.concatenate([np.add.reduceat(logs, starts), none])),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "row", "hash", "n_tokens", "n_known", "b", "s"])
+                start += len(lengths)
 
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

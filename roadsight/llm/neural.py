@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+PLACE_BITS = 24  # of a 64-bit number that holds a row's index and its place in a batch
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
@@ -53,8 +55,11 @@ class LogBilinear:
         found[:, -1] = 1
         return found
 
-    def log_probabilities(self, contexts: np.ndarray, nexts: np.ndarray, rows: int = 4096) -> np.ndarray:
-        """Natural logarithms of the next symbols' probabilities, which add up to 1 over all symbols."""
+    def log_probabilities(self, contexts: np.ndarray, nexts: np.ndarray, rows: int = 512) -> np.ndarray:
+        """Natural logarithms of the next symbols' probabilities, which add up to 1 over all symbols.
+
+        So many rows are scored at once that their scores stay in the processor's cache.
+        """
         order = np.argsort(self.group_of[nexts], kind="stable")
         contexts, nexts = contexts[order], nexts[order]
         logs = np.empty(len(nexts), np.float32)
@@ -114,38 +119,43 @@ class LogBilinear:
             slopes[0] -= 1
             back += np.einsum("ki,kij->ij", slopes, vectors)
             back[:, -1] = 0
+            each = np.arange(len(rows))
             self._step(
                 np.concatenate([self._group + group, self._group + wrong, self._target + drawn.ravel(), (before + distances).T.ravel()]),
-                np.concatenate(
-                    [own[:, None] * predicted, others.T @ predicted, (slopes[:, :, None] * predicted).reshape(-1, predicted.shape[1])]
-                    + [back] * self.span
-                ),
+                np.vstack([predicted, back, others.T @ predicted]),
+                np.concatenate([each, np.arange(noise) + 2 * len(rows), np.tile(each, len(drawn)), np.tile(each + len(rows), self.span)]),
+                np.concatenate([own, np.ones(noise, np.float32), slopes.ravel(), np.ones(before.size, np.float32)]),
                 rate,
             )
 
-    def _step(self, index: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-        order = np.argsort(index, kind="stable")
-        first = np.append(True, index[order[1:]] != index[order[:-1]])
-        at, width = index[order[first]], slopes.shape[1]
-        place = np.empty(len(index), np.int64)
-        place[order] = (np.cumsum(first) - 1) * width
-        total = np.bincount((place[:, None] + np.arange(width)).ravel(), slopes.ravel(), len(at) * width)
-        total = total.astype(np.float32).reshape(len(at), width)
-        squares = self.squares[at] + np.einsum("ij,ij->i", total, total) / width
+    def _step(self, index: np.ndarray, slopes: np.ndarray, source: np.ndarray, factor: np.ndarray, rate: float) -> None:
+        """Move the vectors at `index` against the sum of their slopes, each a row `source` of `slopes` times its factor."""
+        order = np.sort(index << PLACE_BITS | np.arange(len(index)))  # much faster than sorting places by index
+        index, order = order >> PLACE_BITS, order & ((1 << PLACE_BITS) - 1)
+        first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+        at, counts = index[first], np.diff(np.append(first, len(index)))
+        found = slopes.take(source[order], axis=0)
+        found *= factor[order][:, None]
+        total, repeated = found.take(first, axis=0), counts > 1
+        if repeated.any():
+            often = counts[repeated]
+            total[repeated] = np.add.reduceat(found.take(np.flatnonzero(np.repeat(repeated, counts)), axis=0), np.cumsum(often) - often, axis=0)
+        squares = self.squares[at] + np.einsum("ij,ij->i", total, total) / total.shape[1]
         self.squares[at] = squares
         total *= (rate / np.sqrt(squares))[:, None]
-        self.vectors[at] -= total
+        self.vectors[at] = self.vectors.take(at, axis=0) - total
 
 
 def untrained(counts: np.ndarray, span: int = 2, size: int = 24) -> LogBilinear:
-    """A model that knows only how often each symbol stands; groups are runs of symbols with about equal counts.
+    """A model that knows only how often each symbol stands; groups are runs of symbols.
 
-    With symbols in descending order of their counts, frequent ones have small groups.
+    With symbols in descending order of their counts, frequent ones have small groups. The roots of the
+    shares add up to about 1 in each group: then a probability takes the fewest products on average.
     """
     share = (counts + 0.5) / (counts + 0.5).sum()
     symbols = len(share)
-    wanted = max(1, round(symbols**0.5))
-    group = np.minimum((np.cumsum(share) - share / 2) * wanted, wanted - 1).astype(np.int64)
+    roots = np.sqrt(share)
+    group = (np.cumsum(roots) - roots / 2).astype(np.int64)
     starts = np.append(np.flatnonzero(np.append(True, np.diff(group) > 0)), symbols)
     group_share = np.add.reduceat(share, starts[:-1])
     vectors = np.random.default_rng(23).normal(0, 0.1, ((span + 1) * symbols + len(starts) - 1, size + 1)).astype(np.float32)

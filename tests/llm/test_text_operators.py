@@ -293,3 +293,30 @@ def test_word_order_counts_for_words_of_every_frequency(spark):
 def test_the_most_frequent_word_gets_a_place_that_two_words_share():
     table = FrequentWords(np.array([3, 11]), np.array([1, 100]))
     assert table.counts_of(np.array([11, 3]))[1].tolist() == [True, False]
+
+
+def test_moved_vectors_take_half_a_byte_for_each_number():
+    moved = np.random.default_rng(5).normal(0, 0.01, (40, 25)).astype(np.float32)
+    moved[3] = 0
+    dice = np.random.default_rng(6)
+    sent = [language_model.rounded(moved, dice) for _ in range(2000)]
+    assert sent[0][1].nbytes == 40 * 13
+    found = np.mean([language_model.restored(*one, 25) for one in sent], axis=0)
+    assert np.allclose(found, moved, atol=0.0005)
+
+
+def test_groups_keep_the_products_of_a_probability_few():
+    counts = 1e6 / np.arange(1, 20_001)
+    model = neural.untrained(counts)
+    sizes = np.diff(model.starts)
+    assert sizes.sum() == len(counts)
+    assert model.groups + (sizes[model.group_of] * model.share).sum() < 1.6 * len(counts) ** 0.5
+
+
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    texts = [b"", b" The  END\x0b", b"the\x00end", "é the\x1cend ".encode(), b"a aa aaa aaaa THE", b"\n"]
+    found = [(hashes, lengths) for hashes, lengths in language_model.text_hashes(texts)]
+    hashes, lengths = (np.concatenate(part).tolist() for part in zip(*found, strict=True))
+    tokens = [token for text in texts for token in [*text.lower().split(), None]]
+    assert lengths == [len(text.split()) + 1 for text in texts]
+    assert len(hashes) == len(tokens) and len(set(zip(tokens, hashes, strict=True))) == len(set(tokens)) == len(set(hashes))
