@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from roadsight.operators import models
+from roadsight.operators import features, models
 from roadsight.operators.evaluation import confusion_matrix
 from roadsight.operators.lookup import ordered_rules
 from roadsight.functions import recode_patterns
@@ -94,6 +94,17 @@ def test_training_groups_are_dealt_over_tasks_by_their_number(spark, monkeypatch
     assert sizes[0] == modeling.grouped_rows(weighted).count() > 200 and sizes[1] <= 60
 
 
+def test_the_tree_leaves_out_slots_that_repeat_others(spark):
+    rows = spark.createDataFrame([(c, d, 0.5 + i) for i, (c, d) in enumerate(["aa", "ab", "ac", "ba", "bb", "bc", "ca", "cb"])], "c string, d string, x double")
+    spec = features.FeatureSpec((("category", "c"), ("number", "x"), ("category", "d")))
+    stages = features.fit_feature_stages(rows, spec)
+    expanded = [row[0].toArray() for row in stages.transform(rows).select("expanded_features").collect()]
+    columns = [tuple(column) for column in zip(*expanded, strict=True)]
+    kept = [slot for slot in features.distinct_slots(stages, spec) if any(columns[slot])]
+    assert kept == [slot for slot, column in enumerate(columns) if any(column) and column not in columns[:slot]]
+    assert len(kept) < sum(map(any, columns))
+
+
 def test_independence_with_more_than_ten_thousand_values(spark):
     # Every value occurs once per outcome, so that nothing depends on anything.
     rows = spark.range(24_000).selectExpr("id div 2 as many", "cast(null as string) as nothing", "id % 2 as outcome")
