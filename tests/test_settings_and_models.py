@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import uuid
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -105,6 +106,16 @@ def test_the_tree_leaves_out_slots_that_repeat_others(spark):
     assert len(kept) < sum(map(any, columns))
 
 
+def test_logistic_fits_take_larger_tasks(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "GROUPS_PER_TASK", 20)
+    weighted = modeling.weighted_rows(spark, sf("sf0.001"))
+    tasks = []
+    fit = modeling.mdl.fit_logistic
+    monkeypatch.setattr(modeling.mdl, "fit_logistic", lambda rows, *settings: tasks.append(rows.rdd.getNumPartitions()) or fit(rows, *settings))
+    modeling.fitted(modeling.materialized(weighted), weighted, "logistic", f"{modeling.output_dir(spark, 'larger tasks')}/{uuid.uuid4().hex}")
+    assert tasks == [1]
+
+
 def test_independence_with_more_than_ten_thousand_values(spark):
     # Every value occurs once per outcome, so that nothing depends on anything.
     rows = spark.range(24_000).selectExpr("id div 2 as many", "cast(null as string) as nothing", "id % 2 as outcome")
